@@ -48,28 +48,42 @@ def value_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def quarantine_messages(messages: DataFrame) -> DataFrame:
-    """Messages that can join no time window, with the reason.
-
-    ``null_value`` (no value), ``bad_json`` (not a valid JSON object), ``no_time``
-    (``created_at`` null or missing) and ``bad_time`` (``created_at`` present but
-    not an instant).  A null type, actor or repository is not a reason: such rows
-    form their own groups downstream.
+def parse_with_reason(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
+    """:func:`parse_messages` plus ``reason`` (why the message joins no window, else null)
+    and ``value_text`` (set only for such messages), from a single JSON pass.
+
+    Reasons: ``null_value`` (no value), ``bad_json`` (not a valid JSON object),
+    ``no_time`` (``created_at`` null or missing) and ``bad_time`` (``created_at``
+    present but not an instant).  A null type, actor or repository is not a
+    reason: such rows form their own groups downstream.
     """
     checked = messages.select(
-        "partition", "offset", "timestamp", "value",
+        *keep, "value",
         F.from_json(F.col("value").cast("string"), _CHECK_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}).alias("__e"),
     )
-    created = F.col("__e.created_at")
+    fields = [F.col(f"__e.{name}").alias(name) for name in schemas.WIRE_FIELDS]
+    event_time = parse_event_time(F.col("__e.created_at"))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(F.col(f"__e.{_CORRUPT}").isNotNull(), F.lit("bad_json"))
-        .when(created.isNull(), F.lit("no_time"))
-        .when(parse_event_time(created).isNull(), F.lit("bad_time"))
+        .when(F.col("__e.created_at").isNull(), F.lit("no_time"))
+        .when(event_time.isNull(), F.lit("bad_time"))
     )
     return checked.select(
-        "partition", "offset", "timestamp", reason.alias("reason"), value_text(F.col("value")).alias("value_text")
-    ).where(F.col("reason").isNotNull())
+        *keep, *fields, event_time.alias("event_time"), reason.alias("reason"),
+        F.when(reason.isNotNull(), value_text(F.col("value"))).alias("value_text"),
+    )
+
+
+def quarantine_messages(messages: DataFrame) -> DataFrame:
+    """Messages that can join no time window, with the reason and the value as text.
+
+    See :func:`parse_with_reason` for the reasons.  Everything else flows on to
+    the rollups.
+    """
+    return parse_with_reason(messages).where(F.col("reason").isNotNull()).select(
+        "partition", "offset", "timestamp", "reason", "value_text"
+    )
 
 
 def duplicate_messages(messages: DataFrame) -> DataFrame:

@@ -45,6 +45,15 @@ def scratch_path(root: str, label: str) -> str:
     return join_path(root, f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this process created; never call it on caller-given paths."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
 def with_partitions(df: DataFrame, time_col: str = "window_start") -> DataFrame:
     """Add the ``dt`` and ``hr`` partition columns of ``time_col``."""
     return df.withColumn("dt", utc_date(F.col(time_col))).withColumn("hr", utc_hour(F.col(time_col)))
@@ -97,7 +106,15 @@ def merge_into_rollup(
     update rows inserted, changed and unchanged, measured before writing.
     """
     schema, key = schemas.ROLLUPS[name]
-    staged = materialize(with_partitions(updates.select(*schema.fieldNames())), scratch_path(staging_root, f"{name}-updates"))
+    stage = scratch_path(staging_root, f"{name}-updates")
+    try:
+        return _merge_staged(spark, path, name, key, updates.select(*schema.fieldNames()), stage)
+    finally:
+        remove_own(spark, stage)
+
+
+def _merge_staged(spark: SparkSession, path: str, name: str, key: str, updates: DataFrame, stage: str) -> dict:
+    staged = materialize(with_partitions(updates), stage)
     # One entry per touched hour: bounded by the time span of the updates.
     touched = [(r["dt"], r["hr"]) for r in staged.select(*PARTITIONS).distinct().collect()]
     if not touched:
@@ -130,8 +147,8 @@ def register_into(
     candidates: DataFrame,
     seen_at: Column | None,
     staging_root: str,
-) -> tuple[int, DataFrame]:
-    """Append unregistered candidate names; return (count, new rows).
+) -> int:
+    """Append unregistered candidate names; return how many were added.
 
     Names are stamped ``seen_at``, or with the candidates' own ``first_seen_at``
     when ``seen_at`` is None.
@@ -139,11 +156,13 @@ def register_into(
     Existing rows never change, so running it again adds nothing.
     """
     registry = read_registry(spark, path)
-    new_rows = materialize(
-        merge_ops.new_registrations(candidates, registry, seen_at), scratch_path(staging_root, "registry-new")
-    )
-    added = new_rows.count()
-    if added:
-        new_rows.write.mode("append").parquet(path)
+    stage = scratch_path(staging_root, "registry-new")
+    try:
+        new_rows = materialize(merge_ops.new_registrations(candidates, registry, seen_at), stage)
+        added = new_rows.count()
+        if added:
+            new_rows.write.mode("append").parquet(path)
+    finally:
+        remove_own(spark, stage)
     log.info("registered %d new repositories", added)
-    return added, new_rows
+    return added

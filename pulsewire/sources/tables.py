@@ -7,16 +7,13 @@ table, so a first run behaves like a run over empty storage.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsewire import schemas
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(path)
+    """Whether ``path`` exists, on any file system Hadoop knows (local, object store...)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -39,7 +36,7 @@ def read_table(spark: SparkSession, path: str, name: str, columns: list[str] | N
 
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` inside a folder of ``<name>.parquet`` tables."""
-    return os.path.join(folder, f"{name}.parquet") if "://" not in folder else f"{folder.rstrip('/')}/{name}.parquet"
+    return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_named(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None) -> DataFrame:
