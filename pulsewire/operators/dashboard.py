@@ -52,7 +52,9 @@ def event_counts_over_time(type_minutes: DataFrame, as_of, lookback_minutes=None
     :func:`pulsewire.functions.ranking.with_sequence`), so no task holds all rows.
     """
     rows = in_lookback(type_minutes, as_of, lookback_minutes).select("window_start", "event_type", "event_count")
-    numbered = with_sequence(rows, [F.col("window_start").asc(), F.col("event_type").asc_nulls_first()])
+    # Duplicate keys may come in any order; ordering them by count makes the numbering repeatable.
+    order = [F.col("window_start").asc(), F.col("event_type").asc_nulls_first(), F.col("event_count").asc()]
+    numbered = with_sequence(rows, order)
     return numbered.select("seq", "window_start", "event_type", "event_count")
 
 
