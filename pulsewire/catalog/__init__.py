@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsewire import config
-from pulsewire.functions.times import to_utc_datetime, utc_literal
+from pulsewire.functions.times import floor_time, to_utc_datetime, utc_literal
 from pulsewire.operators import dashboard, feed, merge, reconcile, rollups, wire
 from pulsewire.plans import backfill as backfill_plan
 from pulsewire.plans import ingest, jobs
@@ -193,24 +193,40 @@ def _messages_window(parsed: DataFrame, as_of, lookback_minutes):
     return _window(parsed.where(F.col("event_time").isNotNull()), as_of, lookback_minutes, "event_time", "event_time")
 
 
+def _rollup_window(parsed: DataFrame, as_of, lookback_minutes):
+    """``_window`` of the 1-minute rollup of ``parsed``, read off the event times.
+
+    The rollup's first window starts at the minute of the earliest event and its
+    last ends a minute after the minute of the latest, so the span needs only a
+    min/max over one decoded field, not the rollup itself.
+    """
+    if as_of is not None and lookback_minutes != ALL:
+        return as_of, lookback_minutes
+    timed = parsed.where(F.col("event_time").isNotNull()).select(
+        floor_time(F.col("event_time"), config.WINDOW_SECONDS).alias("ws")
+    ).select("ws", (F.col("ws") + F.expr(f"INTERVAL {config.WINDOW_SECONDS} SECONDS")).alias("we"))
+    return _window(timed, as_of, lookback_minutes, "ws", "we")
+
+
 def trending_repos_from_messages(spark: SparkSession, folder: str, as_of=None, lookback_minutes=ALL, k: int = config.TOP_K) -> DataFrame:
     """Trending repositories straight from landed messages, via a fresh per-minute repository rollup."""
-    counts = rollups.rollup_by_repo(_parsed(spark, folder))
-    as_of, lookback = _window(counts, as_of, lookback_minutes, "window_start", "window_end")
-    return dashboard.trending_repos(counts, as_of, lookback, k)
+    parsed = _parsed(spark, folder)
+    as_of, lookback = _rollup_window(parsed, as_of, lookback_minutes)
+    return dashboard.trending_repos(rollups.rollup_by_repo(parsed), as_of, lookback, k)
 
 
 def top_contributors_from_messages(spark: SparkSession, folder: str, as_of=None, lookback_minutes=ALL, k: int = config.TOP_K) -> DataFrame:
     """Top actors straight from landed messages, via a fresh per-minute actor rollup."""
-    counts = rollups.rollup_by_actor(_parsed(spark, folder))
-    as_of, lookback = _window(counts, as_of, lookback_minutes, "window_start", "window_end")
-    return dashboard.top_contributors(counts, as_of, lookback, k)
+    parsed = _parsed(spark, folder)
+    as_of, lookback = _rollup_window(parsed, as_of, lookback_minutes)
+    return dashboard.top_contributors(rollups.rollup_by_actor(parsed), as_of, lookback, k)
 
 
 def activity_by_category_from_messages(spark: SparkSession, folder: str, as_of=None, lookback_minutes=ALL) -> DataFrame:
     """Category breakdown straight from landed messages, via a fresh per-minute type rollup."""
-    counts = rollups.rollup_by_event_type(_parsed(spark, folder), with_distinct=False)
-    as_of, lookback = _window(counts, as_of, lookback_minutes, "window_start", "window_end")
+    parsed = _parsed(spark, folder)
+    as_of, lookback = _rollup_window(parsed, as_of, lookback_minutes)
+    counts = rollups.rollup_by_event_type(parsed, with_distinct=False)
     return dashboard.activity_by_category(counts, as_of, lookback)
 
 

@@ -96,7 +96,7 @@ def ingest_run(
         feed_ops.unreadable_pages(pages).write.mode("overwrite").parquet(
             join_path(out_root, "quarantine_pages", f"run={run_id}")
         )
-        marks = feed_ops.page_marks(pages, seed=seed, block_polls=block_polls).select(*MARK_COLUMNS)
+        marks = feed_ops.page_marks(pages, annotated, seed, block_polls).select(*MARK_COLUMNS)
         # Marks last: a stored mark never covers a poll whose messages are missing.
         marks.write.mode("overwrite").parquet(join_path(mark_store, f"run={run_id}"))
         counts = annotated.agg(

@@ -65,9 +65,19 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """Group rows by partition before a partitioned write, letting AQE size the files.
+
+    A rebalance on the partition columns gives each date-hour roughly one
+    output file instead of one per task; adaptive execution splits a skewed
+    hour into several tasks and merges small ones.
+    """
+    return df.hint("rebalance", *PARTITIONS)
+
+
 def write_rollup(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a rollup partitioned by date and hour of ``window_start``."""
-    with_partitions(df).write.mode(mode).partitionBy(*PARTITIONS).parquet(path)
+    balanced(with_partitions(df)).write.mode(mode).partitionBy(*PARTITIONS).parquet(path)
 
 
 def read_rollup(spark: SparkSession, path: str, name: str, keep_partitions: bool = False) -> DataFrame:
@@ -124,7 +134,7 @@ def _merge_staged(spark: SparkSession, path: str, name: str, key: str, updates:
     metrics = merge_ops.merge_metrics(target.drop(*PARTITIONS), staged.drop(*PARTITIONS), key, name, compare).first().asDict()
     merged = merge_ops.merge_rollup(target.drop(*PARTITIONS), staged.drop(*PARTITIONS), key)
     (
-        with_partitions(merged)
+        balanced(with_partitions(merged))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)
