@@ -118,6 +118,7 @@ def start_rollup_query(
         raise FileNotFoundError(f"no streaming checkpoint to resume at {checkpoint}")
     if state_store == "rocksdb":
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
     if state_partitions:
         spark.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
     aggregated = rollup_stream(messages, name, window=window, watermark=watermark)
@@ -143,7 +144,11 @@ def start_rollup_query(
         .queryName(f"{name}_{os.path.basename(checkpoint.rstrip('/'))}")
     )
     writer = writer.trigger(**(trigger or {"processingTime": config.TRIGGER}))
-    return writer.start()
+    try:
+        return writer.start()
+    finally:
+        # A started query keeps its own copy of the session settings.
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def start_activity_rollups(
