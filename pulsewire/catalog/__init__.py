@@ -424,8 +424,8 @@ def upsert_type_rollup(spark: SparkSession, folder: str, work: str | None = None
 
 
 def _default_seen_at(messages: DataFrame):
-    latest = messages.agg(F.max("timestamp")).first()[0]
-    return latest or _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
+    """Latest arrival time, read as epoch microseconds so no local time zone is involved."""
+    return _span(messages, "timestamp", "timestamp")[1] or _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
 
 
 def register_new_repos(spark: SparkSession, folder: str, seen_at=None, work: str | None = None) -> DataFrame:
