@@ -84,8 +84,19 @@ def distinct_registry(registry: DataFrame) -> DataFrame:
 
 
 def unregistered(candidates: DataFrame, registry: DataFrame) -> DataFrame:
-    """Candidate rows whose name is not yet in the registry (null matches null)."""
-    known = registry.select(F.col("repo_name").alias("__known"))
+    """Candidate rows whose name is not yet in the registry (null matches null).
+
+    The candidates (one micro-batch's names) are usually far fewer than the
+    registry.  They first pick out the registry names they meet, in a semi-join
+    whose small side adaptive execution can broadcast, so the registry is only
+    scanned, never shuffled; the anti-join then runs between two small sets.
+    """
+    names = candidates.select(F.col("repo_name").alias("__cand")).distinct()
+    known = (
+        registry.select(F.col("repo_name").alias("__known"))
+        .join(names, F.col("__known").eqNullSafe(F.col("__cand")), "left_semi")
+        .distinct()
+    )
     return candidates.join(known, candidates["repo_name"].eqNullSafe(known["__known"]), "left_anti")
 
 
