@@ -140,23 +140,35 @@ def event_lateness(
     *,
     delay=config.WATERMARK,
     window=config.WINDOW,
-    block_seconds: float = 10.0,
+    blocks: int | None = None,
 ) -> DataFrame:
     """Each message's lateness against the watermark implied by arrival order.
 
     Messages are ordered by ``(timestamp, partition, offset)``.  ``max_before`` is
     the largest event time among earlier messages; the watermark trails it by
     ``delay``.  ``late`` marks rows whose window ends at or before the watermark,
-    which a streaming rollup with that watermark would drop.  The running maximum
-    is computed blockwise over arrival-time buckets of ``block_seconds``.
+    which a streaming rollup with that watermark would drop.
+
+    The running maximum is blockwise over ``blocks`` contiguous slices of the
+    arrival order (default: the session's shuffle partitions).  The slices come
+    from a range shuffle on the unique arrival key, which samples the data, so
+    they stay balanced even when a burst puts many messages at nearly the same
+    arrival time.  The sliced rows (four narrow columns) are checkpointed so
+    every later step sees the same slices.
     """
     delay_s = seconds_of(delay)
     length_s = seconds_of(window)
+    order = ["timestamp", "partition", "offset"]
     parsed = parse_messages(messages).select("partition", "offset", "timestamp", "event_time")
-    block = F.floor(F.unix_micros("timestamp") / F.lit(int(block_seconds * 1_000_000)))
-    scanned = max_before(
-        parsed, value="event_time", order=["timestamp", "partition", "offset"], block=block
-    ).where(F.col("event_time").isNotNull())
+    n = int(blocks or messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = (
+        parsed.repartitionByRange(n, *order)
+        .withColumn("__slice", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    scanned = max_before(sliced, value="event_time", order=order, block=F.col("__slice")).where(
+        F.col("event_time").isNotNull()
+    )
     window_start = floor_time(F.col("event_time"), length_s)
     watermark = F.col("max_before") - F.make_dt_interval(secs=F.lit(delay_s))
     window_end = window_start + F.make_dt_interval(secs=F.lit(length_s))

@@ -144,3 +144,36 @@ def test_rollup_total_mismatch_and_drift(spark):
     tm = rollups.rollup_by_event_type(parsed).drop("distinct_repo_count")
     am = rollups.rollup_by_actor(parsed)
     assert reconcile.rollup_total_mismatch(tm, rm, am).count() == 0
+
+
+def test_lateness_with_a_burst_of_equal_arrival_times_matches_brute_force(spark):
+    import random
+
+    rng = random.Random(11)
+    base = dt.datetime(2024, 1, 1, 12, tzinfo=dt.timezone.utc)
+    burst = base + dt.timedelta(minutes=30)
+    rows = []
+    for i in range(900):
+        arrival = burst if i % 3 == 0 else base + dt.timedelta(seconds=rng.randint(0, 3600))
+        event = arrival - dt.timedelta(seconds=rng.choice([5, 30, 200, 900]))
+        created = event.strftime("%Y-%m-%dT%H:%M:%SZ") if i % 17 else "junk"
+        value = json.dumps({"id": str(i), "type": "PushEvent", "actor_login": "a", "repo_name": "r", "created_at": created})
+        rows.append((b"PushEvent", value.encode(), "t", i % 2, i, arrival, 0))
+    msgs = spark.createDataFrame(rows, schemas.WIRE_MESSAGES)
+    got = {(r["partition"], r["offset"]): (r["lag_seconds"], r["late"]) for r in wire.event_lateness(msgs, blocks=5).collect()}
+
+    def parse(text):
+        return None if text == "junk" else dt.datetime.strptime(text, "%Y-%m-%dT%H:%M:%SZ").replace(tzinfo=dt.timezone.utc)
+
+    ordered = sorted(rows, key=lambda r: (r[5], r[3], r[4]))
+    best = None
+    want = {}
+    for r in ordered:
+        et = parse(json.loads(r[1])["created_at"])
+        if et is not None:
+            start = et.replace(second=0)
+            late = best is not None and start + dt.timedelta(minutes=1) <= best - dt.timedelta(minutes=2)
+            lag = 0.0 if best is None else max(0.0, (best - et).total_seconds())
+            want[(r[3], r[4])] = (lag, late)
+            best = et if best is None else max(best, et)
+    assert got == want
