@@ -10,6 +10,7 @@ replace counts, so running the same backfill twice changes nothing.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -74,11 +75,18 @@ def backfill(
                 "partition", "offset", "timestamp", "reason", "value_text"
             ).write.mode("overwrite").parquet(quarantine_path)
         updates = compute_updates(parsed, window)
-        metrics = []
-        for name in ROLLUP_NAMES:
-            metrics.append(store.merge_into_rollup(spark, paths[name], name, updates[name], staging_root))
-        added = store.register_into(spark, paths["repo_registry"], updates["first_seen"], None, staging_root)
-        metrics.append({"table_name": "repo_registry", "inserted": added, "changed": 0})
+        # The four writes touch different tables, so they run as concurrent Spark
+        # jobs and share the cluster instead of queueing one after another.
+        with ThreadPoolExecutor(max_workers=len(ROLLUP_NAMES) + 1) as pool:
+            merges = [
+                pool.submit(store.merge_into_rollup, spark, paths[name], name, updates[name], staging_root)
+                for name in ROLLUP_NAMES
+            ]
+            registered = pool.submit(
+                store.register_into, spark, paths["repo_registry"], updates["first_seen"], None, staging_root
+            )
+            metrics = [m.result() for m in merges]
+            metrics.append({"table_name": "repo_registry", "inserted": registered.result(), "changed": 0})
     finally:
         parsed.unpersist()
     log.info("backfill metrics: %s", metrics)
