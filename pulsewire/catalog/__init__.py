@@ -332,6 +332,13 @@ def daily_distinct_repos_approx(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.daily_distinct_repos_approx(_parsed(spark, folder))
 
 
+def distinct_repos_over_lookback(spark: SparkSession, folder: str, as_of=None, lookback_minutes=ALL) -> DataFrame:
+    """Per event type: distinct active repositories over the lookback, from mergeable per-minute sketches."""
+    parsed = _parsed(spark, folder)
+    as_of, lookback = _rollup_window(parsed, as_of, lookback_minutes)
+    return dashboard.distinct_repos_over_lookback(rollups.rollup_type_sketches(parsed), as_of, lookback)
+
+
 # ------------------------------------------------------------------ feed
 
 
@@ -378,6 +385,11 @@ def feed_lost_events(spark: SparkSession, folder: str) -> DataFrame:
     return feed.lost_events(tables.feed_pages(spark, folder))
 
 
+def feed_poll_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per readable poll: the delay from the newest event on the page to the fetch."""
+    return feed.poll_lag(tables.feed_pages(spark, folder))
+
+
 def feed_ingest(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Ingest all landed feed pages into wire messages; returns the written messages."""
     out = work_dir(spark, "feed_ingest", work)

@@ -256,3 +256,18 @@ def new_repos(registry: DataFrame, as_of, lookback_minutes=None, k: int = config
     ranked = top_k(rows, [F.col("first_seen_at").desc(), F.col("repo_name").asc_nulls_first()], k)
     return ranked.select(F.col("rank").cast("int"), "repo_name", "first_seen_at")
 
+
+
+def distinct_repos_over_lookback(type_sketches: DataFrame, as_of, lookback_minutes=None) -> DataFrame:
+    """Per event type: events and approximate distinct repositories over the whole lookback.
+
+    Per-window distinct counts cannot be added up (a repository active in two
+    windows would count twice); the per-window sketches are unioned instead.
+    Each task merges its sketches before the shuffle, so a busy type never
+    gathers its rows in one task.
+    """
+    rows = in_lookback(type_sketches, as_of, lookback_minutes)
+    return rows.groupBy("event_type").agg(
+        F.sum("event_count").cast("long").alias("events"),
+        F.hll_sketch_estimate(F.hll_union_agg("repo_sketch")).alias("distinct_repos"),
+    )

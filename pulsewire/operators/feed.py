@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pulsewire import config, schemas
 from pulsewire.functions import variants as V
 from pulsewire.functions.scan import max_before
+from pulsewire.functions.times import parse_event_time, seconds_between
 
 # Reasons an event is rejected, in the order they are tested.
 REJECT_REASONS = ["not_object", "missing_id", "bad_id", "missing_type", "null_type", "missing_created_at"]
@@ -272,3 +273,23 @@ def lost_events(pages: DataFrame) -> DataFrame:
         F.col("__f.type").alias("type"),
         F.col("__f.created_at").alias("created_at"),
     )
+
+
+def poll_lag(pages: DataFrame) -> DataFrame:
+    """Per readable poll with events: how far the newest event on the page trails the fetch.
+
+    ``newest_event_at`` is the latest ``created_at`` among the page's events that
+    reads as an instant; ``lag_seconds`` is ``fetched_at`` minus it.  A growing lag
+    means the feed, or the poller, is falling behind.
+    """
+    elements = explode_pages(pages).select(
+        "feed", "poll_seq", parse_event_time(V.as_plain_text(F.col("event"), "$.created_at")).alias("__t")
+    )
+    per_page = elements.groupBy("feed", "poll_seq").agg(
+        F.count(F.lit(1)).cast("int").alias("elements"), F.max("__t").alias("newest_event_at")
+    )
+    joined = pages.select("feed", "poll_seq", "fetched_at").join(per_page, ["feed", "poll_seq"])
+    return joined.select(
+        "feed", "poll_seq", "fetched_at", "elements", "newest_event_at",
+        seconds_between(F.col("fetched_at"), F.col("newest_event_at")).alias("lag_seconds"),
+    )

@@ -101,3 +101,18 @@ def repo_first_seen_backfill(parsed: DataFrame) -> DataFrame:
     """
     timed = parsed.where(F.col("event_time").isNotNull())
     return timed.groupBy("repo_name").agg(F.min("event_time").alias("first_seen_at"))
+
+
+def rollup_type_sketches(parsed: DataFrame, *, window=config.WINDOW, lg_k: int = 12) -> DataFrame:
+    """Per window and event type: event count and a mergeable HLL sketch of repository names.
+
+    Unlike ``distinct_repo_count``, sketches can be unioned across windows, so the
+    distinct repositories of any range of windows can be estimated later without
+    rescanning messages.  ``lg_k`` 12 gives about 1.6% relative error.
+    """
+    timed = parsed.where(F.col("event_time").isNotNull())
+    grouped = timed.groupBy(F.window("event_time", _window_spec(window)).alias("__w"), F.col("type").alias("event_type"))
+    return grouped.agg(
+        F.count(F.lit(1)).alias("event_count"),
+        F.hll_sketch_agg("repo_name", lg_k).alias("repo_sketch"),
+    ).select(F.col("__w.start").alias("window_start"), F.col("__w.end").alias("window_end"), "event_type", "event_count", "repo_sketch")

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from pulsewire import catalog
 from pulsewire.operators import rollups, wire
 from pulsewire.sources import tables
 
@@ -52,3 +53,16 @@ def test_delay_percentiles_rank_error(spark, small_dir):
             lo = sum(1 for x in values if x < v)
             hi = sum(1 for x in values if x <= v)
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1, (hour, name)
+
+
+def test_distinct_repos_over_lookback_within_bounds(spark, small_dir):
+    got = {r["event_type"]: (r["events"], r["distinct_repos"]) for r in catalog.distinct_repos_over_lookback(spark, small_dir).collect()}
+    parsed = wire.parse_messages(tables.wire_messages(spark, small_dir)).where(F.col("event_time").isNotNull())
+    exact = {
+        r["type"]: (r["n"], r["d"])
+        for r in parsed.groupBy("type").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("repo_name").alias("d")).collect()
+    }
+    assert set(got) == set(exact)
+    for t, (n, d) in exact.items():
+        assert got[t][0] == n
+        assert _within(got[t][1], d)
