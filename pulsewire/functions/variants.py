@@ -25,8 +25,12 @@ def kind(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    """True when the variant holds a JSON object."""
-    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
+    """True when the variant holds a JSON object.
+
+    Casting to a one-field struct succeeds exactly for objects and looks up a
+    single key, so large payloads are never copied.
+    """
+    return F.try_variant_get(v, "$", "struct<id:variant>").isNotNull()
 
 
 def is_present(v: Column, path: str) -> Column:
