@@ -108,31 +108,59 @@ def reject_reason(event) -> F.Column:
     )
 
 
+def element_fields(elements: DataFrame) -> DataFrame:
+    """Everything later steps need from each raw event, taken before any shuffle.
+
+    The raw event body (often kilobytes of payload) is reduced to the reject
+    reason an unseen event would get, whether ingestion may publish it, the five
+    wire fields as text, and the raw JSON only for events that would be
+    rejected.  Joining these few short columns with the marks moves far less
+    data than joining the bodies.
+    """
+    e = F.col("event")
+    pre_reason = reject_reason(e)
+    publishable = (
+        V.is_object(e) & V.is_present(e, "$.type") & ~V.is_json_null(e, "$.type") & V.is_present(e, "$.created_at")
+    )
+    return elements.select(
+        "feed",
+        "poll_seq",
+        "pos",
+        "id_num",
+        pre_reason.alias("__reason"),
+        publishable.alias("__publishable"),
+        V.as_plain_text(e, "$.id").alias("id"),
+        V.as_plain_text(e, "$.type").alias("type"),
+        V.nested_name(e, "actor", "login", config.UNKNOWN).alias("actor_login"),
+        V.nested_name(e, "repo", "name", config.UNKNOWN).alias("repo_name"),
+        V.as_plain_text(e, "$.created_at").alias("created_at"),
+        F.when(pre_reason.isNotNull(), F.to_json(e)).alias("__raw"),
+    )
+
+
 def annotate(pages: DataFrame, seed: DataFrame | None = None, block_polls: int = 1024) -> DataFrame:
     """Every element of every readable page with its mark and fate.
 
-    Columns: ``feed, poll_seq, pos, event, id_num, mark_before``, ``seen`` (id at or
-    below the mark), ``validated`` (not seen), ``reason`` (reject reason of a
-    validated event), ``accepted`` (validated without a reason), ``is_new`` (above
-    the mark, or no mark yet) and ``emitted`` (new, an object, with a non-null
-    type and a ``created_at`` key: what ingestion publishes).
+    Columns: ``feed, poll_seq, pos, id_num, mark_before``; the five wire fields as
+    text (``actor_login`` and ``repo_name`` flattened, see :func:`flatten`);
+    ``seen`` (id at or below the mark), ``validated`` (not seen), ``reason``
+    (reject reason of a validated event), ``accepted`` (validated without a
+    reason), ``is_new`` (above the mark, or no mark yet) and ``emitted`` (new, an
+    object, with a non-null type and a ``created_at`` key: what ingestion
+    publishes).
     """
     elements = explode_pages(pages)
     marks = page_marks(pages, elements, seed, block_polls).select("feed", "poll_seq", "mark_before")
-    joined = elements.join(marks, ["feed", "poll_seq"], "left")
+    joined = element_fields(elements).join(marks, ["feed", "poll_seq"], "left")
     seen = F.coalesce(F.col("id_num").isNotNull() & F.col("mark_before").isNotNull() & (F.col("id_num") <= F.col("mark_before")), F.lit(False))
     is_new = F.coalesce(F.col("mark_before").isNull() | (F.col("id_num") > F.col("mark_before")), F.lit(False))
-    e = F.col("event")
-    publishable = (
-        V.is_object(e) & V.is_present(e, "$.type") & ~V.is_json_null(e, "$.type") & V.is_present(e, "$.created_at")
-    )
     return (
         joined.withColumn("seen", seen)
         .withColumn("validated", ~F.col("seen"))
-        .withColumn("reason", F.when(F.col("validated"), reject_reason(e)))
+        .withColumn("reason", F.when(F.col("validated"), F.col("__reason")))
         .withColumn("accepted", F.col("validated") & F.col("reason").isNull())
         .withColumn("is_new", is_new)
-        .withColumn("emitted", is_new & publishable)
+        .withColumn("emitted", is_new & F.col("__publishable"))
     )
 
 
@@ -154,17 +182,7 @@ def flatten(annotated: DataFrame, rows: str = "accepted") -> DataFrame:
     ``login`` (a JSON null stays null), otherwise ``unknown``; ``repo_name``
     likewise from ``repo.name``.  Strings are kept byte for byte.
     """
-    e = F.col("event")
-    return annotated.where(F.col(rows)).select(
-        "feed",
-        "poll_seq",
-        "pos",
-        V.as_plain_text(e, "$.id").alias("id"),
-        V.as_plain_text(e, "$.type").alias("type"),
-        V.nested_name(e, "actor", "login", config.UNKNOWN).alias("actor_login"),
-        V.nested_name(e, "repo", "name", config.UNKNOWN).alias("repo_name"),
-        V.as_plain_text(e, "$.created_at").alias("created_at"),
-    )
+    return annotated.where(F.col(rows)).select("feed", "poll_seq", "pos", *schemas.WIRE_FIELDS)
 
 
 def flatten_raw_events(pages: DataFrame) -> DataFrame:
@@ -206,7 +224,7 @@ def ingest_messages(annotated: DataFrame) -> DataFrame:
 def rejected_events(annotated: DataFrame) -> DataFrame:
     """Validated events that were rejected, with the reason and raw JSON, for quarantine."""
     return annotated.where(F.col("reason").isNotNull()).select(
-        "feed", "poll_seq", "pos", "reason", F.to_json(F.col("event")).alias("raw")
+        "feed", "poll_seq", "pos", "reason", F.col("__raw").alias("raw")
     )
 
 
@@ -257,13 +275,7 @@ def poll_stats(pages: DataFrame) -> DataFrame:
 def lost_events(pages: DataFrame) -> DataFrame:
     """Events that reached the feed but were never ingested: every copy was at or below the mark."""
     annotated = annotate(pages).where(F.col("id_num").isNotNull())
-    first = F.struct(
-        F.col("poll_seq"),
-        F.col("pos"),
-        F.col("mark_before"),
-        V.as_plain_text(F.col("event"), "$.type").alias("type"),
-        V.as_plain_text(F.col("event"), "$.created_at").alias("created_at"),
-    )
+    first = F.struct(F.col("poll_seq"), F.col("pos"), F.col("mark_before"), F.col("type"), F.col("created_at"))
     per_id = annotated.groupBy("feed", "id_num").agg(F.bool_and("seen").alias("__all_seen"), F.min(first).alias("__f"))
     return per_id.where(F.col("__all_seen")).select(
         "feed",
