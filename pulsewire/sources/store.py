@@ -109,22 +109,27 @@ def merge_into_rollup(
     name: str,
     updates: DataFrame,
     staging_root: str,
+    stage: bool = True,
 ) -> dict:
     """Merge ``updates`` into the stored rollup at ``path``; return the merge metrics.
 
     Rewrites only the date-hour partitions the updates touch.  The metrics count
     update rows inserted, changed and unchanged, measured before writing.
+    Updates are staged to storage first unless ``stage`` is false, which suits
+    updates that are already persisted and cheap to read twice (a micro-batch).
     """
     schema, key = schemas.ROLLUPS[name]
-    stage = scratch_path(staging_root, f"{name}-updates")
+    rows = updates.select(*schema.fieldNames())
+    if not stage:
+        return _merge_staged(spark, path, name, key, with_partitions(rows))
+    folder = scratch_path(staging_root, f"{name}-updates")
     try:
-        return _merge_staged(spark, path, name, key, updates.select(*schema.fieldNames()), stage)
+        return _merge_staged(spark, path, name, key, materialize(with_partitions(rows), folder))
     finally:
-        remove_own(spark, stage)
+        remove_own(spark, folder)
 
 
-def _merge_staged(spark: SparkSession, path: str, name: str, key: str, updates: DataFrame, stage: str) -> dict:
-    staged = materialize(with_partitions(updates), stage)
+def _merge_staged(spark: SparkSession, path: str, name: str, key: str, staged: DataFrame) -> dict:
     # One entry per touched hour: bounded by the time span of the updates.
     touched = [(r["dt"], r["hr"]) for r in staged.select(*PARTITIONS).distinct().collect()]
     if not touched:

@@ -127,7 +127,7 @@ def start_rollup_query(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            metrics = store.merge_into_rollup(spark, store_path, name, batch, staging_root)
+            metrics = store.merge_into_rollup(spark, store_path, name, batch, staging_root, stage=False)
             added = 0
             if registry_path is not None:
                 stamp = utc_literal(clock())
