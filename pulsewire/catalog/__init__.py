@@ -179,11 +179,11 @@ def activity_snapshot(spark: SparkSession, folder: str, as_of=None, lookback_min
     """Every dashboard answer for one ``as_of``, written side by side; returns the manifest."""
     tm = tables.type_minutes(spark, folder)
     as_of, lookback = _window(tm, as_of, lookback_minutes, "window_start", "window_end")
-    answers = jobs.activity_snapshot(
-        tm, tables.repo_minutes(spark, folder), tables.actor_minutes(spark, folder),
-        tables.repo_registry(spark, folder), as_of, lookback, k,
+    manifest = jobs.write_activity_snapshot(
+        spark, tm, tables.repo_minutes(spark, folder), tables.actor_minutes(spark, folder),
+        tables.repo_registry(spark, folder), work_dir(spark, "snapshot", work), as_of, lookback, k,
     )
-    return jobs.write_snapshot(spark, answers, work_dir(spark, "snapshot", work)).select("query", "rows")
+    return manifest.select("query", "rows")
 
 
 # ------------------------------------------------------- from messages
