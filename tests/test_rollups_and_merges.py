@@ -185,9 +185,10 @@ def test_activity_snapshot_writes_every_answer_and_releases_its_cache(spark, scr
     parsed = wire.parse_messages(messages(spark))
     tm, rm, am = rollups.rollup_by_event_type(parsed), rollups.rollup_by_repo(parsed), rollups.rollup_by_actor(parsed)
     registry = rollups.repo_first_seen_backfill(parsed)
+    cached_before = spark.sparkContext._jsc.sc().getPersistentRDDs().size()
     manifest = {r["query"]: r["rows"] for r in jobs.write_activity_snapshot(spark, tm, rm, am, registry, scratch, AS_OF, 30).collect()}
     assert manifest == {
         "total_event_count": 1, "event_counts_over_time": 9, "event_volume_pivot": 8, "top_event_types": 7,
         "activity_by_category": 4, "top_active_repos": 5, "trending_repos": 4, "top_contributors": 4, "new_repos": 4,
     }
-    assert not any(df.is_cached for df in (tm, rm, am))
+    assert spark.sparkContext._jsc.sc().getPersistentRDDs().size() == cached_before
