@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 def percent_change(recent: Column, prior: Column) -> Column:
     """Change text: ``new`` when ``prior`` is 0, else e.g. ``+200.0%`` or ``-0.0%``."""
-    x = (recent.cast("double") - prior.cast("double")) / prior.cast("double") * F.lit(100.0)
+    x = F.try_divide(recent.cast("double") - prior.cast("double"), prior.cast("double")) * F.lit(100.0)
     a = F.abs(x)
     big = a * F.lit(8.0)
     small = a * F.lit(2.0)
