@@ -4,7 +4,7 @@ Each job takes a Spark session and a folder holding ``<table>.parquet`` exports
 (``wire_messages``, ``feed_pages``, ``type_minutes``, ``repo_minutes``,
 ``actor_minutes``, ``repo_registry``), reads what it needs with fixed schemas,
 and returns a DataFrame.  Jobs that write (rollups, merges, quarantine, message
-folders) put their output under ``work_dir``, by default a fresh folder inside
+folders) put their output in a fresh folder under ``work=``, by default under
 the session's checkpoint directory (``spark.checkpoint.dir``), which on a
 cluster is shared storage.
 
