@@ -69,7 +69,8 @@ def page_marks(
     seed: DataFrame | None = None,
     block_polls: int = 1024,
 ) -> DataFrame:
-    """Per poll: ``page_max`` (largest id on the page), ``mark_before`` and ``mark_after``.
+    """Per poll: ``status``, ``elements`` (null when none), ``page_max`` (largest id
+    on the page), ``mark_before`` and ``mark_after``.
 
     ``mark_before`` is the largest id over the feed's readable pages with a smaller
     ``poll_seq``, null if none.  ``seed`` (``feed, seed_mark``) carries a mark
@@ -79,7 +80,9 @@ def page_marks(
     in one task.
     """
     elements = elements if elements is not None else explode_pages(pages)
-    page_max = elements.groupBy("feed", "poll_seq").agg(F.max("id_num").alias("page_max"))
+    page_max = elements.groupBy("feed", "poll_seq").agg(
+        F.max("id_num").alias("page_max"), F.count(F.lit(1)).cast("int").alias("elements")
+    )
     polls = pages.select("feed", "poll_seq", "status").join(page_max, ["feed", "poll_seq"], "left")
     marks = max_before(
         polls,
@@ -150,8 +153,12 @@ def annotate(pages: DataFrame, seed: DataFrame | None = None, block_polls: int =
     publishes).
     """
     elements = explode_pages(pages)
-    marks = page_marks(pages, elements, seed, block_polls).select("feed", "poll_seq", "mark_before")
-    joined = element_fields(elements).join(marks, ["feed", "poll_seq"], "left")
+    return annotate_with(elements, page_marks(pages, elements, seed, block_polls))
+
+
+def annotate_with(elements: DataFrame, marks: DataFrame) -> DataFrame:
+    """:func:`annotate` for elements whose page marks are already computed."""
+    joined = element_fields(elements).join(marks.select("feed", "poll_seq", "mark_before"), ["feed", "poll_seq"], "left")
     seen = F.coalesce(F.col("id_num").isNotNull() & F.col("mark_before").isNotNull() & (F.col("id_num") <= F.col("mark_before")), F.lit(False))
     is_new = F.coalesce(F.col("mark_before").isNull() | (F.col("id_num") > F.col("mark_before")), F.lit(False))
     return (
@@ -242,18 +249,22 @@ def unreadable_pages(pages: DataFrame) -> DataFrame:
 
 
 def poll_stats(pages: DataFrame) -> DataFrame:
-    """Per poll: outcome, page size, overlap with earlier polls, new, rejected and emitted counts."""
-    annotated = annotate(pages)
-    per_page = annotated.groupBy("feed", "poll_seq").agg(
-        F.count(F.lit(1)).cast("int").alias("elements"),
+    """Per poll: outcome, page size, overlap with earlier polls, new, rejected and emitted counts.
+
+    The marks are computed once and serve both the per-element fates and the
+    per-poll figures.
+    """
+    elements = explode_pages(pages)
+    marks = page_marks(pages, elements)
+    per_page = annotate_with(elements, marks).groupBy("feed", "poll_seq").agg(
         F.count_if("seen").cast("int").alias("seen"),
         F.count_if("emitted").cast("int").alias("emitted"),
     )
-    marks = page_marks(pages)
-    readable = (F.col("status") == 200) & page_array(F.col("body")).isNotNull()
-    base = pages.select("feed", "poll_seq", "status", readable.alias("readable"))
+    readable = pages.select(
+        "feed", "poll_seq", ((F.col("status") == 200) & page_array(F.col("body")).isNotNull()).alias("readable")
+    )
     out = (
-        base.join(marks.select("feed", "poll_seq", "mark_before", "mark_after"), ["feed", "poll_seq"], "left")
+        marks.join(readable, ["feed", "poll_seq"])
         .join(per_page, ["feed", "poll_seq"], "left")
         .fillna(0, subset=["elements", "seen", "emitted"])
     )
