@@ -27,15 +27,17 @@ def test_message_rollups_read_only_the_value_column(spark, small_dir):
     assert "HashAggregate" in plan and "partial_count" in plan
 
 
-def test_no_python_evaluation_in_any_batch_job(spark, small_dir):
+def test_no_python_evaluation_or_cross_join_in_batch_jobs(spark, small_dir):
     names = [
         "trending_repos", "rollup_by_repo", "event_lateness", "duplicate_messages", "feed_poll_stats",
         "new_events_by_id", "rollup_drift", "hourly_trending_repos", "trending_repos_by_lookback",
-        "ingest_delay_percentiles", "first_seen_lag", "unregistered_new_repos",
+        "ingest_delay_percentiles", "first_seen_lag", "unregistered_new_repos", "feed_poll_lag",
+        "distinct_repos_over_lookback", "upsert_write_metrics", "rollup_total_mismatch", "feed_lost_events",
     ]
     for name in names:
         plan = plan_of(getattr(catalog, name)(spark, small_dir))
-        for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
+        for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
+                     "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert node not in plan, (name, node)
 
 
