@@ -141,6 +141,7 @@ def event_lateness(
     delay=config.WATERMARK,
     window=config.WINDOW,
     blocks: int | None = None,
+    rows_per_block: int = 2_000_000,
 ) -> DataFrame:
     """Each message's lateness against the watermark implied by arrival order.
 
@@ -150,7 +151,8 @@ def event_lateness(
     which a streaming rollup with that watermark would drop.
 
     The running maximum is blockwise over ``blocks`` contiguous slices of the
-    arrival order (default: the session's shuffle partitions).  The slices come
+    arrival order (default: about ``rows_per_block`` messages per slice, at least
+    the session's shuffle partitions).  The slices come
     from a range shuffle on the unique arrival key, which samples the data, so
     they stay balanced even when a burst puts many messages at nearly the same
     arrival time.  The sliced rows (four narrow columns) are checkpointed so
@@ -160,7 +162,12 @@ def event_lateness(
     length_s = seconds_of(window)
     order = ["timestamp", "partition", "offset"]
     parsed = parse_messages(messages).select("partition", "offset", "timestamp", "event_time")
-    n = int(blocks or messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if blocks is None:
+        # Enough slices that each stays near ``rows_per_block`` rows, never fewer
+        # than the shuffle partitions; counting reads only file footers.
+        floor_n = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks = max(floor_n, -(-messages.count() // rows_per_block))
+    n = int(blocks)
     sliced = (
         parsed.repartitionByRange(n, *order)
         .withColumn("__slice", F.spark_partition_id())
