@@ -31,16 +31,21 @@ def top_k_per_group(
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= int(k))
 
 
-def with_sequence(df: DataFrame, order: Sequence[Column], name: str = "seq") -> DataFrame:
+def with_sequence(
+    df: DataFrame, order: Sequence[Column], name: str = "seq", rows_per_partition: int = 2_000_000
+) -> DataFrame:
     """Number every row 1, 2, ... in ``order`` without moving all rows to one task.
 
-    The sorted rows are checkpointed (the session's checkpoint directory must be
-    set), which fixes each partition's rows and their order.  Partition sizes are
+    The rows are range-partitioned into slices of about ``rows_per_partition``
+    rows, sorted inside each slice and checkpointed (the session's checkpoint
+    directory must be set), which fixes each partition's rows and their order.  Partition sizes are
     then counted, turned into starting offsets over one row per partition, and
     each row's number is its partition's offset plus its position inside the
     partition.  Ties in ``order`` are numbered in an arbitrary but fixed order.
     """
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    floor_n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = max(floor_n, -(-df.count() // rows_per_partition))
+    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     positioned = ordered.select(
         "*",
         F.spark_partition_id().alias("__pid"),
