@@ -38,10 +38,11 @@ def with_sequence(
 
     The rows are range-partitioned into slices of about ``rows_per_partition``
     rows, sorted inside each slice and checkpointed (the session's checkpoint
-    directory must be set), which fixes each partition's rows and their order.  Partition sizes are
-    then counted, turned into starting offsets over one row per partition, and
-    each row's number is its partition's offset plus its position inside the
-    partition.  Ties in ``order`` are numbered in an arbitrary but fixed order.
+    directory must be set), which fixes each partition's rows and their order.
+    Partition sizes are then counted, turned into starting offsets over one row
+    per partition, and each row's number is its partition's offset plus its
+    position inside the partition.  Ties in ``order`` are numbered in an
+    arbitrary but fixed order.
     """
     floor_n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n = max(floor_n, -(-df.count() // rows_per_partition))
