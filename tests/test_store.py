@@ -40,3 +40,18 @@ def test_merge_rewrites_only_touched_hours(spark, scratch):
     table = {(r["repo_name"], r["event_count"]) for r in store.read_rollup(spark, path, "repo_minutes").collect()}
     assert table == {("r0", 1), ("r1", 5), ("new", 2), ("r2", 1)}
     assert not os.path.exists(os.path.join(scratch, "staging")) or not os.listdir(os.path.join(scratch, "staging"))
+
+
+def test_lookback_reads_on_the_store_prune_dates(spark, scratch):
+    from pulsewire.operators import dashboard
+
+    utc = dt.timezone.utc
+    days = [dt.datetime(2024, 1, d, 12, tzinfo=utc) for d in (1, 2, 3)]
+    rows = [(t, t + dt.timedelta(minutes=1), "r", 1) for t in days]
+    path = os.path.join(scratch, "repo_minutes")
+    store.write_rollup(spark.createDataFrame(rows, schemas.REPO_MINUTES), path)
+    stored = store.read_rollup(spark, path, "repo_minutes", keep_partitions=True)
+    df = dashboard.top_active_repos(stored, "2024-01-03T13:00:00Z", 120)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(dt" in plan and "dt#" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert [tuple(r) for r in df.collect()] == [(1, "r", 1)]
