@@ -461,18 +461,28 @@ def register_new_repos(spark: SparkSession, folder: str, seen_at=None, work: str
 
 
 def upsert_write_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows inserted, changed and unchanged per table for one merge, measured before writing."""
-    parsed = _parsed(spark, folder).where(F.col("event_time").isNotNull())
-    updates = backfill_plan.compute_updates(parsed)
-    parts = [
-        merge.merge_metrics(tables.read_named(spark, folder, name), updates[name], key, name)
+    """Rows inserted, changed and unchanged per table for one merge, measured before writing.
+
+    The messages are decoded and aggregated once for all four tables, and one
+    join against the union of the stored tables measures them all.
+    """
+    parsed = _parsed(spark, folder)
+    updates = rollups.tagged_counts_and_names(parsed)
+    epoch = F.timestamp_seconds(F.lit(0))
+    targets = [
+        tables.read_named(spark, folder, name).select(
+            F.lit(name).alias("table_name"), "window_start", "window_end", F.col(key).alias("name"), "event_count"
+        )
         for name, key in (("type_minutes", "event_type"), ("repo_minutes", "repo_name"), ("actor_minutes", "actor_login"))
     ]
-    parts.append(merge.registry_metrics(parsed.select("repo_name"), tables.repo_registry(spark, folder)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    targets.append(tables.repo_registry(spark, folder).select(
+        F.lit("repo_registry").alias("table_name"), epoch.alias("window_start"), epoch.alias("window_end"),
+        F.col("repo_name").alias("name"), F.lit(0).cast("long").alias("event_count"),
+    ))
+    stored = targets[0]
+    for t in targets[1:]:
+        stored = stored.unionByName(t)
+    return merge.merge_metrics_tagged(stored, updates)
 
 
 def backfill_activity_rollups(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

@@ -137,3 +137,37 @@ def registry_metrics(candidates: DataFrame, registry: DataFrame) -> DataFrame:
         "unchanged",
         F.col("inserted").alias("written"),
     )
+
+
+def merge_metrics_tagged(targets: DataFrame, updates: DataFrame) -> DataFrame:
+    """:func:`merge_metrics` for several tables at once.
+
+    Both inputs hold ``table_name, window_start, window_end, name, event_count``
+    rows; keys are ``(table_name, window_start, name)`` with null names matching.
+    One join and one aggregation measure every table, so the updates are
+    computed once however many tables they feed.
+    """
+    stored = targets.select(
+        F.col("table_name").alias("__tn"),
+        F.col("window_start").alias("__ws"),
+        F.col("name").alias("__k"),
+        F.col("window_end").alias("__t_window_end"),
+        F.col("event_count").alias("__t_event_count"),
+    ).distinct()
+    cond = (
+        (updates["table_name"] == stored["__tn"])
+        & (updates["window_start"] == stored["__ws"])
+        & updates["name"].eqNullSafe(stored["__k"])
+    )
+    joined = updates.join(stored, cond, "left")
+    same = F.col("window_end").eqNullSafe(F.col("__t_window_end")) & F.col("event_count").eqNullSafe(F.col("__t_event_count"))
+    per_key = joined.groupBy("table_name", "window_start", "name").agg(
+        F.max(F.col("__ws").isNotNull().cast("int")).alias("__present"),
+        F.max((F.col("__ws").isNotNull() & same).cast("int")).alias("__same"),
+    )
+    counts = per_key.groupBy("table_name").agg(
+        F.count_if(F.col("__present") == 0).cast("long").alias("inserted"),
+        F.count_if((F.col("__present") == 1) & (F.col("__same") == 0)).cast("long").alias("changed"),
+        F.count_if(F.col("__same") == 1).cast("long").alias("unchanged"),
+    )
+    return counts.withColumn("written", F.col("inserted") + F.col("changed"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsewire import config
-from pulsewire.functions.times import seconds_of, utc_date
+from pulsewire.functions.times import floor_time, seconds_of, utc_date
 
 
 def _window_spec(window) -> str:
@@ -116,3 +116,51 @@ def rollup_type_sketches(parsed: DataFrame, *, window=config.WINDOW, lg_k: int =
         F.count(F.lit(1)).alias("event_count"),
         F.hll_sketch_agg("repo_name", lg_k).alias("repo_sketch"),
     ).select(F.col("__w.start").alias("window_start"), F.col("__w.end").alias("window_end"), "event_type", "event_count", "repo_sketch")
+
+
+def tagged_counts_and_names(parsed: DataFrame, *, window=config.WINDOW) -> DataFrame:
+    """Per-window counts by type, repository and actor, plus the distinct repository names,
+    from one grouping-sets aggregation, as ``table_name, window_start, window_end, name,
+    event_count`` rows.
+
+    The messages are read and decoded once and shuffled once for all four
+    outputs; each task pre-sums its rows for every key before the shuffle.
+    Registry rows (``repo_registry``) carry the epoch as both window bounds and
+    a count of 0, so they line up with stored registry rows tagged the same way.
+    """
+    length = seconds_of(window)
+    timed = parsed.where(F.col("event_time").isNotNull()).select(
+        floor_time(F.col("event_time"), length).alias("window_start"), "type", "repo_name", "actor_login"
+    )
+    keys = ["window_start", "type", "repo_name", "actor_login"]
+    agg = timed.groupingSets(
+        [["window_start", "type"], ["window_start", "repo_name"], ["window_start", "actor_login"], ["repo_name"]],
+        *keys,
+    ).agg(
+        F.count(F.lit(1)).cast("long").alias("event_count"),
+        F.grouping("window_start").alias("__gw"),
+        F.grouping("type").alias("__gt"),
+        F.grouping("repo_name").alias("__gr"),
+    )
+    registry = F.col("__gw") == 1
+    table = (
+        F.when(registry, F.lit("repo_registry"))
+        .when(F.col("__gt") == 0, F.lit("type_minutes"))
+        .when(F.col("__gr") == 0, F.lit("repo_minutes"))
+        .otherwise(F.lit("actor_minutes"))
+    )
+    name = (
+        F.when(registry | (F.col("__gr") == 0), F.col("repo_name"))
+        .when(F.col("__gt") == 0, F.col("type"))
+        .otherwise(F.col("actor_login"))
+    )
+    epoch = F.timestamp_seconds(F.lit(0))
+    start = F.when(registry, epoch).otherwise(F.col("window_start"))
+    end = F.when(registry, epoch).otherwise(F.col("window_start") + F.make_dt_interval(secs=F.lit(length)))
+    return agg.select(
+        table.alias("table_name"),
+        start.alias("window_start"),
+        end.alias("window_end"),
+        name.alias("name"),
+        F.when(registry, F.lit(0).cast("long")).otherwise(F.col("event_count")).alias("event_count"),
+    )

@@ -192,3 +192,24 @@ def test_activity_snapshot_writes_every_answer_and_releases_its_cache(spark, scr
         "activity_by_category": 4, "top_active_repos": 5, "trending_repos": 4, "top_contributors": 4, "new_repos": 4,
     }
     assert spark.sparkContext._jsc.sc().getPersistentRDDs().size() == cached_before
+
+
+def test_tagged_metrics_agree_with_single_table_metrics(spark):
+    parsed = wire.parse_messages(messages(spark))
+    updates = rollups.tagged_counts_and_names(parsed)
+    t0 = dt.datetime(2024, 1, 1, 12, 0, tzinfo=dt.timezone.utc)
+    stored_repo = spark.createDataFrame(
+        [(t0, t0 + dt.timedelta(minutes=1), "a/up", 1), (t0, t0 + dt.timedelta(minutes=1), "a/up", 9)], schemas.REPO_MINUTES
+    )
+    registry = spark.createDataFrame([("a/up", t0), (None, t0)], schemas.REPO_REGISTRY)
+    epoch = F.timestamp_seconds(F.lit(0))
+    targets = stored_repo.select(F.lit("repo_minutes").alias("table_name"), "window_start", "window_end",
+                                 F.col("repo_name").alias("name"), "event_count").unionByName(
+        registry.select(F.lit("repo_registry").alias("table_name"), epoch.alias("window_start"), epoch.alias("window_end"),
+                        F.col("repo_name").alias("name"), F.lit(0).cast("long").alias("event_count")))
+    tagged = {r["table_name"]: tuple(r)[1:] for r in merge.merge_metrics_tagged(targets, updates).collect()}
+    single = merge.merge_metrics(stored_repo, rollups.rollup_by_repo(parsed), "repo_name", "repo_minutes").first()
+    assert tagged["repo_minutes"] == tuple(single)[1:]
+    reg = merge.registry_metrics(parsed.where(F.col("event_time").isNotNull()).select("repo_name"), registry).first()
+    assert tagged["repo_registry"] == tuple(reg)[1:]
+    assert tagged["type_minutes"][0] == rollups.rollup_by_event_type(parsed).count()
