@@ -213,3 +213,13 @@ def test_tagged_metrics_agree_with_single_table_metrics(spark):
     reg = merge.registry_metrics(parsed.where(F.col("event_time").isNotNull()).select("repo_name"), registry).first()
     assert tagged["repo_registry"] == tuple(reg)[1:]
     assert tagged["type_minutes"][0] == rollups.rollup_by_event_type(parsed).count()
+
+
+def test_pivot_with_a_fixed_type_list_fills_gaps_with_zero(spark):
+    parsed = wire.parse_messages(messages(spark))
+    tm = rollups.rollup_by_event_type(parsed)
+    wide = dashboard.event_volume_pivot(tm, AS_OF, 30, types=["PushEvent", "WatchEvent", "GollumEvent"])
+    assert wide.columns == ["window_start", "PushEvent", "WatchEvent", "GollumEvent"]
+    rows = wide.collect()
+    assert sum(r["PushEvent"] for r in rows) == 5 and sum(r["WatchEvent"] for r in rows) == 1
+    assert all(r["GollumEvent"] == 0 for r in rows)
