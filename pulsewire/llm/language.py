@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -181,38 +181,58 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", p
     return train([t for _, t in rows], [lang for lang, _ in rows]) if rows else None
 
 
-def identify(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Per row its id, the columns in ``keep``, ``lang_pred`` and ``score``, from the whole text.
+def _predict(model: LanguageModel | None, column: pa.Array, lettered: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Language and probability of each text; both come from all windows of the text."""
+    n = len(column)
+    names, score = np.full(n, UNDETERMINED, dtype=object), np.zeros(n)
+    data, offsets = W.text_bytes(column, lower=True)
+    if model is not None and len(data):
+        windows, row, used = cut_windows(data, offsets)
+        odds = model.log_odds(windows) * used[:, None]
+        total = np.stack([np.bincount(row, odds[:, j], n) for j in range(odds.shape[1])], axis=1)
+        total = _log_softmax(total / np.maximum(offsets[1:] - offsets[:-1], 1)[:, None])
+        known = lettered.to_numpy(zero_copy_only=False).astype(bool)
+        names[known] = np.array(model.languages, dtype=object)[total.argmax(axis=1)][known]
+        score[known] = np.exp(total.max(axis=1))[known]
+    return names, score
+
+
+def _has_letter(text_col: str) -> Column:
+    return F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+
+
+def identify(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per row its id, ``lang_pred`` and ``score``, from the whole text.
 
     ``score`` is the probability of the predicted language, averaged over windows in log
     space.  A null text, or one without a letter, is ``und`` with score 0.  Repeated rows
     give repeated results; other columns are left out.
     """
-    kept = [T.StructField(f"kept_{i}", docs.schema[c].dataType) for i, c in enumerate((id_col, *keep))]
-    schema = T.StructType([*kept, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in W.slices(batches):
-            n = batch.num_rows
-            names, score = np.full(n, UNDETERMINED, dtype=object), np.zeros(n)
-            data, offsets = W.text_bytes(batch.column("text"), lower=True)
-            if model is not None and len(data):
-                windows, row, used = cut_windows(data, offsets)
-                odds = model.log_odds(windows) * used[:, None]
-                total = np.stack([np.bincount(row, odds[:, j], n) for j in range(odds.shape[1])], axis=1)
-                total = _log_softmax(total / np.maximum(offsets[1:] - offsets[:-1], 1)[:, None])
-                known = batch.column("lettered").to_numpy(zero_copy_only=False).astype(bool)
-                names[known] = np.array(model.languages, dtype=object)[total.argmax(axis=1)][known]
-                score[known] = np.exp(total.max(axis=1))[known]
-            columns = [batch.column(f.name) for f in kept]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(names, pa.string()), pa.array(score)], schema.names)
-
-    lettered = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    source = docs.select(
-        *(F.col(c).alias(f.name) for c, f in zip((id_col, *keep), kept, strict=True)), F.col(text_col).alias("text"), lettered.alias("lettered"))
-    return source.mapInArrow(run, schema).toDF(id_col, *keep, "lang_pred", "score")
+            names, score = _predict(shared.value, batch.column("text"), batch.column("lettered"))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(names, pa.string()), pa.array(score)], schema.names)
+
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), _has_letter(text_col).alias("lettered"))
+    return source.mapInArrow(run, schema).withColumnRenamed("id", id_col)
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel | None, least_score: float = 0.4, text_col: str = "text") -> DataFrame:
+    """The rows whose text has a language of at least ``least_score``; columns stay the same."""
+    shared, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            named = whole.rename_columns([f"c{i}" for i in range(whole.num_columns)])
+            for batch in W.slices(iter([named]), f"c{place}"):
+                names, score = _predict(shared.value, batch.column(place), batch.column(batch.num_columns - 1))
+                kept = batch.filter(pa.array((names != UNDETERMINED) & (score >= least_score)))
+                yield pa.RecordBatch.from_arrays(kept.columns[:-1], whole.schema.names[:-1])
+
+    return docs.select("*", _has_letter(text_col)).mapInArrow(run, docs.schema)
 
 
 def document_languages(spark, folder: str) -> DataFrame:

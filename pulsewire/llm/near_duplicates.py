@@ -224,6 +224,21 @@ def near_duplicates(
     return labelled.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, that of the smallest id; columns stay the same.
+
+    Rows without an id or without words stay.  Of rows that share an id, one stays.
+    """
+    judged = near_duplicates(docs, id_col, text_col, shingle_words, similarity).where(F.col(id_col).isNotNull())
+    per_id = judged.groupBy(id_col).agg(F.count(F.lit(1)).alias("n"), F.min("kept").alias("kept")).checkpoint()
+    left = docs.join(sized(per_id.where("not kept").select(id_col).checkpoint()), id_col, "left_anti").select(*docs.columns)
+    repeated = per_id.where("kept and n > 1").select(id_col).checkpoint()
+    if repeated.isEmpty():
+        return left
+    once = left.join(sized(repeated), id_col, "left_semi").dropDuplicates([id_col])
+    return left.join(sized(repeated), id_col, "left_anti").select(*docs.columns).unionByName(once.select(*docs.columns))
+
+
 def document_duplicates(spark, folder: str) -> DataFrame:
     """Groups of documents that share most of their two-word shingles."""
     return near_duplicates(read(spark, folder, "documents"), shingle_words=2)
