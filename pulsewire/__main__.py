@@ -4,6 +4,12 @@
         --lookback 30 --out s3://bucket/answers/trending
 
 Without ``--out`` the first rows are printed.  ``--list`` shows every job.
+
+The streaming job takes a folder of landed message files, or a broker, and keeps the stored
+tables under ``--store`` up to date until one of its queries stops:
+
+    python -m pulsewire stream s3://bucket/messages --store s3://bucket/store
+    python -m pulsewire stream --brokers broker:9092 --store s3://bucket/store
 """
 
 from __future__ import annotations
@@ -25,6 +31,19 @@ def jobs() -> dict:
     }
 
 
+def run_stream(spark, folder: str | None, brokers: str | None, store_root: str, trigger: dict | None = None) -> None:
+    """Start the streaming rollups over a folder or a broker and wait until one of them stops."""
+    from pulsewire.sources.store import join_path
+    from pulsewire.streaming import rollups
+
+    kafka = rollups.kafka_source_options(brokers) if brokers else None
+    messages = rollups.read_message_stream(spark, folder, kafka=kafka)
+    queries = rollups.start_activity_rollups(
+        spark, messages, store_root=store_root, checkpoint_root=join_path(store_root, "_checkpoints"),
+        staging_root=join_path(store_root, "_staging"), trigger=trigger)
+    rollups.run_until_any_stops(spark, queries)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m pulsewire", description=__doc__.split("\n")[1])
     parser.add_argument("job", nargs="?", help="catalog job name")
@@ -34,6 +53,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--k", type=int, help="rows kept by ranked jobs")
     parser.add_argument("--out", help="write the answer here as Parquet")
     parser.add_argument("--checkpoint-dir", help="checkpoint directory, when the session has none")
+    parser.add_argument("--brokers", help="stream: Kafka bootstrap servers, instead of a folder")
+    parser.add_argument("--store", help="stream: where the stored tables and checkpoints are kept")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
 
@@ -42,6 +63,13 @@ def main(argv: list[str] | None = None) -> int:
         for name, fn in sorted(available.items()):
             print(f"{name:38s} {(fn.__doc__ or '').strip().splitlines()[0]}")
         return 0
+    if args.job == "stream":
+        if not args.store or bool(args.folder) == bool(args.brokers):
+            parser.error("stream needs --store and either a folder or --brokers")
+        from pyspark.sql import SparkSession
+
+        run_stream(SparkSession.builder.appName("pulsewire-stream").getOrCreate(), args.folder, args.brokers, args.store)
+        return 0
     if args.job not in available or not args.folder:
         parser.error("give a job from --list and a folder")
 

@@ -482,7 +482,7 @@ def upsert_write_metrics(spark: SparkSession, folder: str) -> DataFrame:
     stored = targets[0]
     for t in targets[1:]:
         stored = stored.unionByName(t)
-    return merge.merge_metrics_tagged(stored, updates)
+    return merge.merge_metrics_tagged(stored, updates, ("type_minutes", "repo_minutes", "actor_minutes", "repo_registry"))
 
 
 def backfill_activity_rollups(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pulsewire import config
 
 # ISO-8601 date-time with seconds, an optional fraction and a 'Z' or +hh:mm offset.
-ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def parse_event_time(text: Column) -> Column:

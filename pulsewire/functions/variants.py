@@ -62,7 +62,7 @@ def id_number(v: Column, path: str = "$.id") -> Column:
     k = kind(sub)
     text = F.try_variant_get(sub, "$", "string")
     return (
-        F.when((k == "STRING") & text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+        F.when((k == "STRING") & text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
         .when(k.isin(*INTEGER_TYPES), F.try_variant_get(sub, "$", "bigint"))
     )
 

@@ -11,7 +11,7 @@ answers are deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsewire import config
@@ -89,9 +89,9 @@ def activity_by_category(type_minutes: DataFrame, as_of, lookback_minutes=None)
     totals = rows.groupBy(categorize(F.col("event_type")).alias("category")).agg(
         F.sum("event_count").cast("long").alias("total_events")
     )
-    # At most four categories exist, so the ranking window runs over at most four rows.
-    ranked = top_k(totals, [F.col("total_events").desc(), F.col("category").asc()], 4)
-    return ranked.select(F.col("rank").cast("int"), "category", "total_events")
+    # The window runs over one row per category.
+    rank = F.row_number().over(Window.orderBy(F.col("total_events").desc(), F.col("category").asc()))
+    return totals.select(rank.alias("rank"), "category", "total_events")
 
 
 def category_counts_over_time(type_minutes: DataFrame, as_of, lookback_minutes=None) -> DataFrame:
@@ -109,20 +109,18 @@ def event_type_categories(type_minutes: DataFrame) -> DataFrame:
 
 
 def event_volume_pivot(type_minutes: DataFrame, as_of, lookback_minutes=None, types: list[str] | None = None) -> DataFrame:
-    """The per-type series in wide form: one row per window, one column per type, gaps 0.
+    """The per-type series in wide form: one row per window.
 
-    The column set must be known to plan the pivot.  Pass ``types`` to fix it;
-    otherwise the distinct non-null types in the lookback are listed first (a
-    small set: event types are a fixed vocabulary).  Null types get no column.
+    With ``types`` each of them gets a column, gaps 0.  Otherwise ``counts`` maps every type
+    that occurs in the window to its count, so any number of types and any name will do.
+    Null types are left out.
     """
     rows = in_lookback(type_minutes, as_of, lookback_minutes).where(F.col("event_type").isNotNull())
-    if types is None:
-        listed = rows.select("event_type").distinct().orderBy("event_type").limit(10_001).collect()
-        if len(listed) > 10_000:
-            raise ValueError("too many event types to pivot; pass an explicit list")
-        types = [r["event_type"] for r in listed]
-    wide = rows.groupBy("window_start").pivot("event_type", types).agg(F.sum("event_count"))
-    return wide.na.fill(0, subset=types) if types else wide
+    if types is not None:
+        sums = [F.sum(F.when(F.col("event_type") == t, F.col("event_count")).otherwise(0)).alias(t) for t in types]
+        return rows.groupBy("window_start").agg(*sums) if sums else rows.select("window_start").distinct()
+    per_type = rows.groupBy("window_start", "event_type").agg(F.sum("event_count").alias("event_count"))
+    return per_type.groupBy("window_start").agg(F.map_from_entries(F.collect_list(F.struct("event_type", "event_count"))).alias("counts"))
 
 
 def trending_rows(

@@ -139,13 +139,14 @@ def registry_metrics(candidates: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def merge_metrics_tagged(targets: DataFrame, updates: DataFrame) -> DataFrame:
+def merge_metrics_tagged(targets: DataFrame, updates: DataFrame, tables: tuple[str, ...] = ()) -> DataFrame:
     """:func:`merge_metrics` for several tables at once.
 
     Both inputs hold ``table_name, window_start, window_end, name, event_count``
     rows; keys are ``(table_name, window_start, name)`` with null names matching.
     One join and one aggregation measure every table, so the updates are
-    computed once however many tables they feed.
+    computed once however many tables they feed.  A table named in ``tables`` gets
+    a row of zeros when nothing updates it.
     """
     stored = targets.select(
         F.col("table_name").alias("__tn"),
@@ -170,4 +171,7 @@ def merge_metrics_tagged(targets: DataFrame, updates: DataFrame) -> DataFrame:
         F.count_if((F.col("__present") == 1) & (F.col("__same") == 0)).cast("long").alias("changed"),
         F.count_if(F.col("__same") == 1).cast("long").alias("unchanged"),
     )
+    if tables:
+        named = updates.sparkSession.createDataFrame([(t,) for t in tables], "table_name string")
+        counts = named.join(counts, "table_name", "left").na.fill(0)
     return counts.withColumn("written", F.col("inserted") + F.col("changed"))

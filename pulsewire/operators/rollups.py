@@ -33,7 +33,6 @@ def windowed_counts(
     watermark: str | None = None,
     approx_distinct_of: str | None = None,
     exact_distinct_of: str | None = None,
-    rsd: float = config.DISTINCT_RSD,
 ) -> DataFrame:
     """``(window_start, window_end, <out>, event_count[, distinct ...])`` per window and key."""
     out = out or key
@@ -42,7 +41,7 @@ def windowed_counts(
         events = events.withWatermark("event_time", watermark)
     aggs = [F.count(F.lit(1)).alias("event_count")]
     if approx_distinct_of:
-        aggs.append(F.approx_count_distinct(approx_distinct_of, rsd).alias("distinct_repo_count"))
+        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(approx_distinct_of, F.lit(12))).alias("distinct_repo_count"))
     if exact_distinct_of:
         aggs.append(F.count_distinct(exact_distinct_of).alias("distinct_repos"))
     grouped = events.groupBy(F.window("event_time", _window_spec(window)).alias("__w"), F.col(key).alias(out))
@@ -59,8 +58,8 @@ def windowed_counts(
 def rollup_by_event_type(parsed: DataFrame, *, window=config.WINDOW, watermark=None, with_distinct: bool = True) -> DataFrame:
     """Per window and event type: event count and approximate distinct repositories.
 
-    ``distinct_repo_count`` is a HyperLogLog++ estimate (5% relative standard
-    error by default); its state is a few kilobytes per group whatever the
+    ``distinct_repo_count`` is a HyperLogLog estimate, exact or nearly so for small
+    groups and within about 2% for large ones; its state is a few kilobytes per group whatever the
     number of repositories, which is what makes it usable on a stream.
     """
     return windowed_counts(

@@ -65,7 +65,7 @@ def parse_with_reason(messages: DataFrame, keep: tuple[str, ...] = ("partition",
     event_time = parse_event_time(F.col("__e.created_at"))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(F.col(f"__e.{_CORRUPT}").isNotNull(), F.lit("bad_json"))
+        .when(F.col(f"__e.{_CORRUPT}").isNotNull() | F.col("value").cast("string").rlike(r"^\s*\z"), F.lit("bad_json"))
         .when(F.col("__e.created_at").isNull(), F.lit("no_time"))
         .when(event_time.isNull(), F.lit("bad_time"))
     )

@@ -59,11 +59,16 @@ def publish(messages: DataFrame, *, folder: str | None = None, run_id: str = "0"
     messages.withColumn("topic", F.lit(config.TOPIC)).write.mode("overwrite").parquet(join_path(folder, f"run={run_id}"))
 
 
-def load_seed(spark: SparkSession, mark_store: str, pages: DataFrame) -> DataFrame | None:
-    """Per feed: the stored mark after the latest poll before the run's first poll."""
+def load_seed(spark: SparkSession, mark_store: str, pages: DataFrame, run_id: str) -> DataFrame | None:
+    """Per feed: the stored mark after the latest poll before the run's first poll.
+
+    The run's own folder is left out: a repeated run overwrites it while this is still read.
+    """
     if not _exists(spark, mark_store):
         return None
-    stored = spark.read.parquet(mark_store).select(*MARK_COLUMNS)
+    found = spark.read.parquet(mark_store).select(*MARK_COLUMNS).schema
+    # ``run`` is read as text; inferred as a number it would lose leading zeros.
+    stored = spark.read.schema(found.add("run", "string")).parquet(mark_store).where(F.col("run") != run_id).select(*MARK_COLUMNS)
     firsts = pages.groupBy("feed").agg(F.min("poll_seq").alias("__first"))
     earlier = stored.join(firsts, "feed").where(F.col("poll_seq") < F.col("__first"))
     return earlier.groupBy("feed").agg(F.max("mark_after").alias("seed_mark"))
@@ -85,7 +90,7 @@ def ingest_run(
     per run.
     """
     mark_store = join_path(out_root, "marks")
-    seed = load_seed(spark, mark_store, pages)
+    seed = load_seed(spark, mark_store, pages, run_id)
     annotated = feed_ops.annotate(pages, seed, block_polls).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         messages = feed_ops.ingest_messages(annotated)

@@ -48,7 +48,13 @@ def wire_messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_named(spark, folder, "wire_messages")
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let a JSON object repeat a key (the last value counts), so one such event does not void its page."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def feed_pages(spark: SparkSession, folder: str) -> DataFrame:
+    allow_repeated_keys(spark)
     return read_named(spark, folder, "feed_pages")
 
 

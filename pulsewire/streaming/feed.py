@@ -16,12 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulsewire import schemas
 from pulsewire.plans import ingest
+from pulsewire.sources import tables
 
 log = logging.getLogger(__name__)
 
 
 def read_page_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed feed pages as a stream, taking new files in modification-time order."""
+    tables.allow_repeated_keys(spark)
     reader = spark.readStream.schema(schemas.FEED_PAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

@@ -183,14 +183,20 @@ def start_activity_rollups(
 
 
 def run_until_any_stops(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Block until one query stops (or fails), then stop the others."""
+    """Block until one of ``queries`` stops, then stop the others; the first failure is raised.
+
+    Other queries of the session, running or ended, play no part.
+    """
     try:
-        spark.streams.awaitAnyTermination()
+        while queries and all(q.isActive for q in queries):
+            queries[0].awaitTermination(1)
     finally:
         for q in queries:
             if q.isActive:
                 q.stop()
-        spark.streams.resetTerminated()
+    for q in queries:
+        if q.exception() is not None:
+            raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
 
 
 def drain(queries: list[StreamingQuery]) -> None:

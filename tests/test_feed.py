@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pulsewire.operators import feed, wire
 from pulsewire.plans import ingest
+from pulsewire.sources import tables
 
 BASE = {"type": "PushEvent", "actor": {"login": "ann"}, "repo": {"name": "a/up"}, "created_at": "2024-01-01T12:00:00Z"}
 
@@ -129,3 +130,24 @@ def test_restarted_runs_equal_one_run(spark, scratch):
     got = ingest.read_messages(spark, out)
     cols = ["feed", "poll_seq", "emit_seq", "id", "value"]
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in whole.select(*cols).collect())
+
+
+def test_repeating_a_run_gives_the_same_messages_with_and_without_adaptive_execution(spark, small_dir, scratch):
+    pages = tables.feed_pages(spark, small_dir)
+    for adaptive in ("true", "false"):
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        try:
+            root, counts = f"{scratch}/{adaptive}", []
+            for _ in range(2):
+                ingest.ingest_run(spark, pages, out_root=root, run_id="000000000012")
+                counts.append(ingest.read_messages(spark, root, dedupe=False).count())
+            assert counts[0] == counts[1] > 0
+        finally:
+            spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_an_event_with_a_repeated_key_does_not_void_its_page(spark):
+    tables.allow_repeated_keys(spark)
+    body = '[{"id": "5", "id": "6", "type": "PushEvent"}, {"id": "7\\n"}, {"id": "8"}]'
+    pages = spark.createDataFrame([("f", 1, 200, body)], "feed string, poll_seq long, status int, body string")
+    assert [r["id_num"] for r in feed.explode_pages(pages).orderBy("pos").collect()] == [6, None, 8]

@@ -64,7 +64,7 @@ def test_golden_dashboard_answers(spark):
     assert series.count() == 9
     assert [r["seq"] for r in series.orderBy("seq").collect()] == list(range(1, 10))
     pivot = dashboard.event_volume_pivot(tm, AS_OF, 30)
-    assert pivot.count() == 8 and len(pivot.columns) == 8
+    assert pivot.count() == 8 and len({t for r in pivot.collect() for t in r["counts"]}) == 7
     first_seen = rollups.repo_first_seen_backfill(parsed)
     newest = [r["repo_name"] for r in dashboard.new_repos(first_seen, AS_OF, 30).orderBy("rank").collect()]
     assert newest == ["a/fresh", "a/gone", "a/down", "a/up"]
@@ -223,3 +223,30 @@ def test_pivot_with_a_fixed_type_list_fills_gaps_with_zero(spark):
     rows = wide.collect()
     assert sum(r["PushEvent"] for r in rows) == 5 and sum(r["WatchEvent"] for r in rows) == 1
     assert all(r["GollumEvent"] == 0 for r in rows)
+
+
+def _type_rows(spark, types):
+    minute = dt.datetime(2026, 3, 2, 12, 0, tzinfo=dt.timezone.utc)
+    rows = [(minute, minute + dt.timedelta(minutes=1), t, 2, 1) for t in types]
+    return spark.createDataFrame(rows, "window_start timestamp, window_end timestamp, event_type string, event_count long, distinct_repo_count long")
+
+
+def test_pivot_takes_any_number_of_types_and_any_name(spark):
+    names = ["PushEvent", "pushevent", "a.b", *(f"type-{i}" for i in range(10_500))]
+    (row,) = dashboard.event_volume_pivot(_type_rows(spark, [*names, None]), "2026-03-02T12:10:00Z", 30).collect()
+    assert row["counts"] == dict.fromkeys(names, 2)
+    wide = dashboard.event_volume_pivot(_type_rows(spark, names[:3]), "2026-03-02T12:10:00Z", 30, types=names[:3]).collect()
+    assert [tuple(r)[1:] for r in wide] == [(2, 2, 2)]
+
+
+def test_distinct_estimates_stay_close_for_small_groups(spark):
+    rows = [(g, f"owner/{g}-{i}") for g in range(3000) for i in range(g % 12 + 1)]
+    parsed = spark.createDataFrame(rows, "type string, repo_name string").withColumn("event_time", F.timestamp_seconds(F.lit(60)))
+    both = rollups.rollup_by_event_type(parsed).collect()
+    assert all(abs(r["distinct_repo_count"] - (int(r["event_type"]) % 12 + 1)) <= 1 for r in both)
+
+
+def test_metrics_have_a_row_for_every_table_without_updates(spark):
+    none = spark.createDataFrame([], "table_name string, window_start timestamp, window_end timestamp, name string, event_count long")
+    rows = merge.merge_metrics_tagged(none, none, ("repo_minutes", "type_minutes")).collect()
+    assert sorted(tuple(r) for r in rows) == [("repo_minutes", 0, 0, 0, 0), ("type_minutes", 0, 0, 0, 0)]

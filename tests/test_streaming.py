@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import threading
 
 from pyspark.sql import functions as F
 
@@ -100,3 +101,20 @@ def test_streamed_type_rollup_keeps_distinct_estimates(spark, scratch):
     rows = store.read_rollup(spark, f"{scratch}/store/type_minutes", "type_minutes").orderBy("window_start").collect()
     assert [(r["event_count"], r["distinct_repo_count"]) for r in rows] == [(2, 1), (1, 1)]
     assert store.read_rollup(spark, f"{scratch}/store/type_minutes", "type_minutes").where(F.col("event_type").isNull()).count() == 0
+
+
+def test_an_earlier_finished_query_does_not_stop_the_others(spark, scratch):
+    rows = spark.readStream.format("rate").load()
+
+    def start(name, **trigger):
+        return rows.writeStream.format("noop").option("checkpointLocation", f"{scratch}/{name}").trigger(**trigger).start()
+
+    start("ended", availableNow=True).awaitTermination()
+    first, second = start("first", processingTime="1 second"), start("second", processingTime="1 second")
+    waiting = threading.Thread(target=rollup_stream.run_until_any_stops, args=(spark, [first, second]))
+    waiting.start()
+    waiting.join(4)
+    assert waiting.is_alive() and first.isActive and second.isActive
+    second.stop()
+    waiting.join(30)
+    assert not waiting.is_alive() and not first.isActive
