@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulsewire.functions.ranking import top_k_per_group
 from pulsewire.llm import words as W
-from pulsewire.llm.tables import read
+from pulsewire.llm.tables import read, sample_per_group
 
 WINDOW_BYTES = 256
 WIDTHS = (2, 3, 4)
@@ -176,7 +175,8 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", p
     order = F.xxhash64("text")
     start = F.pmod(order, F.greatest(F.length("text") - FRAGMENT_CHARS, F.lit(0)) + 1).cast("int") + 1
     pieces = usable.select("lang", order.alias("order"), F.substr("text", start, F.lit(FRAGMENT_CHARS)).alias("text"))
-    rows = top_k_per_group(pieces, ["lang"], [F.col("order"), F.col("text")], per_language).select("text", "lang").collect()
+    counts = labelled.groupBy(F.col(lang_col).alias("lang")).agg(F.count(F.lit(1)).alias("n"))
+    rows = sample_per_group(pieces, "lang", counts, per_language).select("text", "lang").collect()
     rows = sorted((r["lang"], r["text"]) for r in rows)
     return train([t for _, t in rows], [lang for lang, _ in rows]) if rows else None
 

@@ -67,8 +67,8 @@ def _sign(text: str) -> str:
 
 def license_table(spark: SparkSession, texts: list[tuple[str, str]]) -> DataFrame:
     """(``license``, ``digest``, ``sign``) of known (licence, text) pairs."""
-    rows = [(name, text, _sign(text)) for name, text in texts]
-    return spark.createDataFrame(rows, "license string, text string, sign string").select("license", canonical_digest(F.col("text")).alias("digest"), "sign").distinct()
+    rows = [F.struct(F.lit(name).alias("license"), F.lit(text).alias("text"), F.lit(_sign(text)).alias("sign")) for name, text in texts]
+    return spark.range(1).select(F.inline(F.array(*rows))).select("license", canonical_digest(F.col("text")).alias("digest"), "sign").distinct()
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsewire.catalog import work_dir
+from pulsewire.functions.ranking import top_k_per_group
 
 #: Rows of a few machine words each that may be sent to every executor (about 100 MB).
 BROADCAST_ROWS = 4_000_000
@@ -33,3 +34,14 @@ def sized(small: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     ``small`` is counted, so it should be cheap to read (written or checkpointed).
     """
     return F.broadcast(small) if small.count() <= limit else small
+
+
+def sample_per_group(df: DataFrame, group: str, counts: DataFrame, k: int, order: str = "order") -> DataFrame:
+    """At most ``k`` rows of each group, those of the smallest hash ``order``.
+
+    ``counts`` holds each group's ``n``.  Other bits of the hash first thin every group to
+    about ``4 * k`` rows, so that even a group with most of the table is small when ranked.
+    """
+    share = F.pmod(order, F.lit(1 << 20)) * F.col("n") < 4.0 * k * (1 << 20)
+    thinned = df.join(counts.select(group, "n"), group).where(share).drop("n")
+    return top_k_per_group(thinned, [group], [F.col(order)], k)

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulsewire.functions.ranking import top_k_per_group, top_k
+from pulsewire.functions.ranking import top_k
 from pulsewire.llm import words as W
-from pulsewire.llm.tables import read, sized, written
+from pulsewire.llm.tables import read, sample_per_group, sized, written
 
 #: Labelled texts per label that serve as examples, and grams that make up the vectors.
 EXAMPLES = 3000
@@ -176,10 +176,11 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)").distinct().checkpoint()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     hashed = texts.select("id", F.xxhash64("text").alias("h")).join(sized(known), "id").groupBy("h", "label").agg(F.min("id").alias("id")).checkpoint()
-    totals = {r["label"]: r["n"] for r in hashed.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    per_label = hashed.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    totals = {r["label"]: r["n"] for r in per_label.collect()}
     if not totals:
         return None
-    chosen = top_k_per_group(hashed, ["label"], [F.col("h"), F.col("id")], examples).select("id", "label", "h").checkpoint()
+    chosen = sample_per_group(hashed, "label", per_label, examples, "h").select("id", "label", "h").checkpoint()
     # At most ``examples`` rows per label.
     sample = written(texts.join(F.broadcast(chosen), "id").where(F.xxhash64("text") == F.col("h")).dropDuplicates(["h", "label"]), "examples")
     counts = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
