@@ -130,7 +130,7 @@ def event_counts_over_time(spark: SparkSession, folder: str, as_of=None, lookbac
 
 
 def event_volume_pivot(spark: SparkSession, folder: str, as_of=None, lookback_minutes=ALL) -> DataFrame:
-    """The per-type series in wide form for the volume chart: a column per type, gaps 0."""
+    """The per-type series in wide form for the volume chart: a map from type to count per window."""
     tm = tables.type_minutes(spark, folder)
     as_of, lookback = _window(tm, as_of, lookback_minutes, "window_start", "window_end")
     return dashboard.event_volume_pivot(tm, as_of, lookback)
