@@ -43,5 +43,5 @@ def sample_per_group(df: DataFrame, group: str, counts: DataFrame, k: int, order
     about ``4 * k`` rows, so that even a group with most of the table is small when ranked.
     """
     share = F.pmod(order, F.lit(1 << 20)) * F.col("n") < 4.0 * k * (1 << 20)
-    thinned = df.join(counts.select(group, "n"), group).where(share).drop("n")
+    thinned = df.join(sized(counts.select(group, "n").checkpoint()), group).where(share).drop("n")
     return top_k_per_group(thinned, [group], [F.col(order)], k)
