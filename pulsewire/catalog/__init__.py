@@ -413,11 +413,23 @@ def _import_store(spark: SparkSession, folder: str, names: tuple[str, ...], work
 
 
 def _upsert(spark: SparkSession, folder: str, name: str, work: str | None) -> DataFrame:
-    root, staging = _import_store(spark, folder, (name,), work)
+    """The table ``name`` after a merge with what the messages add up to.
+
+    Only stored hours that the updates touch are copied and merged; the rest of the
+    table is read where it lies.
+    """
+    root = work_dir(spark, "store", work)
+    path = store.join_path(root, name)
     parsed = _parsed(spark, folder).where(F.col("event_time").isNotNull())
-    updates = backfill_plan.compute_updates(parsed)[name]
-    store.merge_into_rollup(spark, store.join_path(root, name), name, updates, staging)
-    return store.read_rollup(spark, store.join_path(root, name), name)
+    updates = store.materialize(backfill_plan.compute_updates(parsed)[name], store.join_path(root, "_updates"))
+    stored = store.with_partitions(tables.read_named(spark, folder, name))
+    hours = store.with_partitions(updates).select(*store.PARTITIONS).distinct()
+    touched = stored.join(hours, list(store.PARTITIONS), "left_semi").drop(*store.PARTITIONS)
+    if not touched.isEmpty():
+        store.write_rollup(touched, path)
+    store.merge_into_rollup(spark, path, name, updates, store.join_path(root, "_staging"), stage=False)
+    untouched = stored.join(hours, list(store.PARTITIONS), "left_anti").drop(*store.PARTITIONS)
+    return store.read_rollup(spark, path, name).unionByName(untouched)
 
 
 def upsert_repo_rollup(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

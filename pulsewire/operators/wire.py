@@ -17,24 +17,27 @@ from pulsewire import config, schemas
 from pulsewire.functions.scan import max_before
 from pulsewire.functions.times import floor_time, parse_event_time, seconds_between, seconds_of
 
-_CORRUPT = "_unparsed"
-_CHECK_SCHEMA = T.StructType([*schemas.WIRE_EVENT.fields, T.StructField(_CORRUPT, T.StringType())])
+_ONE_EVENT = T.ArrayType(schemas.WIRE_EVENT)
 
 
 def decode_value(value: Column) -> Column:
     """The five wire fields of a message value as a struct of strings.
 
     JSON numbers become their text; missing keys and JSON nulls give null; a value
-    that is null, invalid or not an object gives all-null fields.
+    that is null, invalid or not an object gives a null struct.
+
+    Spark's parser stops after the first JSON value of a text.  As the only element of
+    an array, a value followed by other text is invalid, or gives more than one element.
     """
-    return F.from_json(value.cast("string"), schemas.WIRE_EVENT)
+    found = F.from_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")), _ONE_EVENT, {"allowSingleQuotes": "false"})
+    # The array is named once, so that the text is parsed once.
+    return F.get(F.flatten(F.filter(F.array(found), lambda events: F.size(events) == 1)), F.lit(0))
 
 
 def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
     """Decode every message: ``keep`` columns, the five wire fields and ``event_time``.
 
-    One row per message, repeats kept.  Works on batch and streaming input.  Only
-    the fields a downstream plan uses are extracted from the JSON.
+    One row per message, repeats kept.  Works on batch and streaming input.
     """
     decoded = messages.select(*keep, decode_value(F.col("value")).alias("__event"))
     return decoded.select(
@@ -57,15 +60,12 @@ def parse_with_reason(messages: DataFrame, keep: tuple[str, ...] = ("partition",
     present but not an instant).  A null type, actor or repository is not a
     reason: such rows form their own groups downstream.
     """
-    checked = messages.select(
-        *keep, "value",
-        F.from_json(F.col("value").cast("string"), _CHECK_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}).alias("__e"),
-    )
+    checked = messages.select(*keep, "value", decode_value(F.col("value")).alias("__e"))
     fields = [F.col(f"__e.{name}").alias(name) for name in schemas.WIRE_FIELDS]
     event_time = parse_event_time(F.col("__e.created_at"))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(F.col(f"__e.{_CORRUPT}").isNotNull() | F.col("value").cast("string").rlike(r"^\s*\z"), F.lit("bad_json"))
+        .when(F.col("__e").isNull(), F.lit("bad_json"))
         .when(F.col("__e.created_at").isNull(), F.lit("no_time"))
         .when(event_time.isNull(), F.lit("bad_time"))
     )

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
-from pulsewire import schemas
+from pulsewire import catalog, schemas
 from pulsewire.sources import store
 
 
@@ -55,3 +56,18 @@ def test_lookback_reads_on_the_store_prune_dates(spark, scratch):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(dt" in plan and "dt#" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     assert [tuple(r) for r in df.collect()] == [(1, "r", 1)]
+
+
+def test_upsert_copies_only_the_hours_that_messages_touch(spark, scratch):
+    hours = [dt.datetime(2024, 1, 1, hour, tzinfo=dt.timezone.utc) for hour in range(3)]
+    stored = [(h, h + dt.timedelta(minutes=1), "a/b", 5) for h in hours]
+    spark.createDataFrame(stored, schemas.TABLES["repo_minutes"]).write.parquet(f"{scratch}/repo_minutes.parquet")
+    value = b'{"id": "1", "type": "PushEvent", "repo_name": "a/b", "created_at": "2024-01-01T01:00:30Z"}'
+    messages = spark.createDataFrame([(None, value, "events", 0, 0, hours[2], 0)], schemas.WIRE_MESSAGES)
+    messages.write.parquet(f"{scratch}/wire_messages.parquet")
+
+    merged = catalog.upsert_repo_rollup(spark, scratch, work=f"{scratch}/work")
+
+    assert sorted(r["event_count"] for r in merged.collect()) == [1, 5, 5]
+    copied = glob.glob(f"{scratch}/work/*/repo_minutes/dt=*/hr=*")
+    assert [os.path.basename(path) for path in copied] == ["hr=1"]
