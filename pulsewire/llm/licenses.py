@@ -1,7 +1,7 @@
 """Recognising licence texts by a digest of their canonical form, in DataFrame operations only.
 
-Texts that differ only in case, punctuation, white space, copyright lines or equivalent
-spellings have the same canonical form.  Its digest is looked up among known licences, for
+Texts that differ only in case, punctuation, white space, list marks, title and copyright lines
+or equivalent spellings have the same canonical form.  Its digest is looked up among known licences, for
 every document as a whole and for every line of it, since a notice is often a line of its own.
 """
 
@@ -31,14 +31,27 @@ NOTICES = {
 SPELLINGS = {
     "licence": "license", "licenced": "licensed", "sub license": "sublicense", "non infringement": "noninfringement", "acknowledgement": "acknowledgment",
     "favour": "favor", "merchantibility": "merchantability", "programme": "program", "noncommercial": "non commercial", "copyright owner": "copyright holder",
+    "https": "http",
 }
 #: Words of which most known texts hold one, in any spelling.
 SIGNS = ("licen", "software")
+#: Line after which a text only explains how to apply the licence; many copies end there.
+LAST_TERM = "END OF TERMS AND CONDITIONS"
+
+_GAP = r"[^\p{L}\p{N}\n]"
+_TITLE_WORDS = "the|new|revised|modified|simplified|original|or|and|[023]|two|three|zero|clause|licen[cs]e"
+_NAMES = "mit|expat|x11|isc|zlib|libpng|0?bsd"
+#: Lines that a licence text can have or lack: titles of short licences, copyright and reserved rights.
+_OPTIONAL_LINES = "|".join([
+    rf"{_GAP}*(?:(?:{_TITLE_WORDS}){_GAP}+)*(?:{_NAMES})(?:{_GAP}+(?:{_TITLE_WORDS}|{_NAMES}))*{_GAP}*",
+    r"[^\p{L}\n]*(?:copyright\s*(?:\(c\)|©|[\d\[{<])|\(c\)\s*\d|©)[^\n]*",
+    rf"{_GAP}*all{_GAP}+rights{_GAP}+reserved{_GAP}*",
+])
 
 
 def _tidy(text: Column) -> Column:
-    """Lower case without punctuation or copyright lines; lines stay apart."""
-    kept = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(?:copyright\s*(?:\(c\)|©|\d)|\(c\)\s*\d|©)[^\n]*$", "")
+    """Lower case without punctuation, list marks or optional lines; lines stay apart."""
+    kept = F.regexp_replace(F.lower(text), rf"(?m)^(?:(?:{_OPTIONAL_LINES})$|{_GAP}*(?:\d{{1,2}}|[a-z])[.)](?=[ \t]))", "")
     return F.regexp_replace(kept, r"[^\p{L}\p{N}\n]+", " ")
 
 
@@ -74,6 +87,7 @@ def license_table(spark: SparkSession, texts: list[tuple[str, str]]) -> DataFram
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The full texts and notices that this package holds."""
     texts = [(p.stem, p.read_text(encoding="utf-8")) for p in sorted(Path(__file__).with_name("license_texts").glob("*.txt"))]
+    texts += [(name, text[: text.index(LAST_TERM) + len(LAST_TERM)]) for name, text in texts if LAST_TERM in text]
     return license_table(spark, texts + [(name, notice) for name, notices in NOTICES.items() for notice in notices])
 
 

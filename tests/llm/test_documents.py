@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -162,6 +163,18 @@ def test_licence_texts_match_whatever_their_layout(spark, nothing):
     assert licenses.find_licenses(nothing, table).count() == 0
 
 
+def test_whole_licence_files_are_recognised(spark):
+    texts = {p.stem: p.read_text(encoding="utf-8") for p in Path(licenses.__file__).with_name("license_texts").glob("*.txt")}
+    titles = {"MIT": "The MIT License (MIT)", "BSD-2-Clause": 'BSD 2-Clause "Simplified" License', "BSD-3-Clause": "BSD 3-Clause License", "ISC": "ISC License", "Zlib": "zlib License", "0BSD": "BSD Zero Clause License"}
+    rows = [(name, f"{titles[name]}\n\nCopyright (c) 2020, A\nAll rights reserved.\n\n{text}" if name in titles else text) for name, text in texts.items()]
+    apache = texts["Apache-2.0"]
+    rows += [("Apache-2.0", apache[: apache.index("APPENDIX")]), ("Apache-2.0", apache.replace("Copyright [yyyy] [name of copyright owner]", "Copyright 2020 A"))]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {r["doc_id"]: r["whole"] for r in licenses.find_licenses(docs, licenses.known_licenses(spark)).collect()}
+    assert [found[i] for i in range(len(rows))] == [name for name, _ in rows]
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} <= texts.keys()
+
+
 def test_near_duplicates_match_brute_force(spark, docs, nothing):
     rng = np.random.default_rng(9)
     base, rows = BASE.split()[:120], [(i, t) for i, t in ROWS if i not in (None, 11)]
