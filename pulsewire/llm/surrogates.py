@@ -5,6 +5,9 @@ letter case and script, valid octets in an address, a valid check digit in a car
 given name of the same gender and script.  The draw is a keyed permutation of those values
 that leaves none in place.  So one value has the same surrogate in every document, two values
 never share one, and no table of replacements has to be kept or shuffled.
+
+A person is recognised by a title; further mentions of the same names in the text, with or
+without title, get the same surrogates.
 """
 
 from __future__ import annotations
@@ -31,7 +34,11 @@ GIVEN_NAMES = {
 }
 _TITLES = "Mr Mrs Ms Dr Herr Frau Monsieur Madame Mme Señor Señora Г-н Г-жа".split()
 
-_CAPITALISED = r"[A-ZÀ-ÖØ-ÞА-ЯЁ][a-zß-öø-ÿа-яё]+(?:-[A-ZÀ-ÖØ-ÞА-ЯЁ][a-zß-öø-ÿа-яё]+)?"
+_NAME = r"[A-ZÀ-ÖØ-ÞА-ЯЁ][a-zß-öø-ÿа-яё]+"
+_CAPITALISED = rf"{_NAME}(?:-{_NAME})?"
+_TITLE = rf"(?:{'|'.join(_TITLES)})\b\.? "
+_LEADING_TITLES = re.compile(rf"(?:{_TITLE})*")
+_WHOLE_NAME = re.compile(rf"(?<!\w){_NAME}(?!\w)")
 ENTITY = re.compile(
     r"(?P<email>(?<![\w.+-])[\w.+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})"
     r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))"
@@ -40,7 +47,7 @@ ENTITY = re.compile(
     r"|(?P<number>(?<![\d.])\d(?:[ -]?\d){11,18}(?!\d))"
     r"|(?P<access_key>\b(?:AKIA|ASIA)[A-Z0-9]{16}\b)"
     r"|(?P<secret>(?i:\b(?:token|secret|password|passwd|api[_-]?key)\b)[ \t]*[=:][ \t]*[\"']?[A-Za-z0-9_+/=.-]{8,})"
-    rf"|(?P<person>\b(?:{'|'.join(_TITLES)})\b\.? {_CAPITALISED}(?: {_CAPITALISED})?)"
+    rf"|(?P<person>\b(?:{_TITLE})+{_CAPITALISED}(?: {_CAPITALISED})?)"
 )
 
 #: Every entity holds a digit, an ``@`` or one of these words, and none runs over a line's end.
@@ -168,8 +175,8 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     if kind == "secret":
         kept = re.match(r"[\w-]+\s*[=:]\s*[\"']?", value).end()
         return value[:kept] + _redraw_text(key, kind, value[kept:])
-    title, _, names = value.partition(" ")
-    return " ".join([title, *(_name(key, n) for n in names.split(" "))])
+    kept = _LEADING_TITLES.match(value).end()
+    return value[:kept] + _WHOLE_NAME.sub(lambda name: _name(key, name[0]), value[kept:])
 
 
 def find_entities(text: str) -> Iterator[re.Match]:
@@ -183,15 +190,35 @@ def find_entities(text: str) -> Iterator[re.Match]:
         yield from ENTITY.finditer(text, start, done)
 
 
+def _with_mentions(text: str, entities: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """The entities and, between them, all further mentions of the names of their persons."""
+    names = {n for kind, start, end in entities if kind == "person" for n in _WHOLE_NAME.findall(text, _LEADING_TITLES.match(text, start).end(), end)}
+    if not names:
+        return entities
+    found, done = [], 0
+    for entity in [*entities, ("end", len(text), len(text))]:
+        for match in _WHOLE_NAME.finditer(text, done, entity[1]):
+            if match[0] not in names:
+                continue
+            kind, start, end = found[-1] if found else ("", 0, 0)
+            if kind == "person" and text[end : match.start()] in (" ", "-"):  # the names of one person
+                found[-1] = (kind, start, match.end())
+            else:
+                found.append(("person", match.start(), match.end()))
+        found.append(entity)
+        done = entity[2]
+    return found[:-1]
+
+
 def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:
     """The text with every entity replaced, and kind, start and end of each in the new text."""
     parts, found, done, at = [], [], 0, 0
-    for match in find_entities(text):
-        new = surrogate(match.lastgroup, match[0], key)
-        at += match.start() - done
-        found.append((match.lastgroup, at, at + len(new)))
-        parts += [text[done : match.start()], new]
-        done, at = match.end(), at + len(new)
+    for kind, start, end in _with_mentions(text, [(m.lastgroup, m.start(), m.end()) for m in find_entities(text)]):
+        new = surrogate(kind, text[start:end], key)
+        at += start - done
+        found.append((kind, at, at + len(new)))
+        parts += [text[done:start], new]
+        done, at = end, at + len(new)
     return "".join([*parts, text[done:]]) if found else text, found
 
 

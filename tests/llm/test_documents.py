@@ -103,6 +103,16 @@ def test_surrogates_are_distinct_stable_and_leave_nothing(spark, nothing):
     assert surrogates.pseudonymize(nothing, "key").count() == 0
 
 
+def test_further_mentions_of_a_person_get_the_same_surrogates():
+    # Made-up persons.
+    text = "Keller came. Herr Dr. Anna Keller-Braun said so.\nAnna Keller left, Braun's Kellerei and Peter stayed. Call Anna Maria."
+    new, found = surrogates.replace_entities(text, b"k")
+    anna, keller, braun = (surrogates.surrogate("person", n, b"k") for n in ("Anna", "Keller", "Braun"))
+    assert len({anna, keller, braun, "Anna", "Keller", "Braun"}) == 6
+    assert new == f"{keller} came. Herr Dr. {anna} {keller}-{braun} said so.\n{anna} {keller} left, {braun}'s Kellerei and Peter stayed. Call {anna} Maria."
+    assert [new[a:b] for _, a, b in found] == [keller, f"Herr Dr. {anna} {keller}-{braun}", f"{anna} {keller}", braun, anna]
+
+
 def test_permutation_reaches_every_value_and_moves_all():
     for size in (2, 3, 10, 255, 1000):
         moved = [surrogates.Permutation(b"k", size, "x")(i) for i in range(size)]
