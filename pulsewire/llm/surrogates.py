@@ -39,10 +39,14 @@ _CAPITALISED = rf"{_NAME}(?:-{_NAME})?"
 _TITLE = rf"(?:{'|'.join(_TITLES)})\b\.? "
 _LEADING_TITLES = re.compile(rf"(?:{_TITLE})*")
 _WHOLE_NAME = re.compile(rf"(?<!\w){_NAME}(?!\w)")
+#: Country codes have one to three digits, and none begins with another.
+_COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+_PHONE_DIGIT = r"(?:[ \u00a0\u202f./()-]{0,3}\d)"
 ENTITY = re.compile(
     r"(?P<email>(?<![\w.+-])[\w.+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})"
     r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))"
-    r"|(?P<phone>(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]\d{3,4}[ .-]\d{3,4}(?![-.]?\d))"
+    rf"|(?P<phone>(?<!\w)(?:\+[17]{_PHONE_DIGIT}{{10}}(?!\d)|{_COUNTRY}{_PHONE_DIGIT}{{7,14}}(?!\d)"
+    r"|(?:\(\d{2,4}\)|\d{3})[ .-]\d{3,4}[ .-]\d{3,4}(?![-.]?\d)))"
     r"|(?P<iban>\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b)"
     r"|(?P<number>(?<![\d.])\d(?:[ -]?\d){11,18}(?!\d))"
     r"|(?P<access_key>\b(?:AKIA|ASIA)[A-Z0-9]{16}\b)"
@@ -152,7 +156,7 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         name, _, top = value.rpartition(".")
         return f"{_redraw_text(key, kind, name.lower())}.{top}"
     if kind == "phone":
-        prefix = re.match(r"\+\d{1,3}[ .-]?", value)
+        prefix = re.match(_COUNTRY, value)
         start = prefix.end() if prefix else 0
         digits = [c for c in value[start:] if c.isdigit()]
         drawn = iter(_redraw(key, kind, digits, [("01" if d in "01" else "23456789") if i == 0 else "0123456789" for i, d in enumerate(digits)]))

@@ -103,6 +103,17 @@ def test_surrogates_are_distinct_stable_and_leave_nothing(spark, nothing):
     assert surrogates.pseudonymize(nothing, "key").count() == 0
 
 
+def test_international_phone_numbers_are_replaced_in_any_grouping():
+    # Made-up numbers.
+    numbers = ["+33 6 12 34 56 78", "+49 30 901820", "+15551234567", "+1 (555) 123-4567", "+49 (0)30 / 901820", "+354 555 1234", "+44.20.7946.0958", "+7 495 123-45-67"]
+    for number in numbers:
+        new, found = surrogates.replace_entities(f"call {number}, or 24 others", b"k")
+        assert [(kind, end - start) for kind, start, end in found] == [("phone", len(number))]
+        assert new.startswith(f"call {number[:2]}") and number not in new and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"call {number}, or 24 others")
+    one, other = (re.sub(r"\D", "", surrogates.surrogate("phone", n, b"k")) for n in numbers[2:4])
+    assert one == other
+
+
 def test_further_mentions_of_a_person_get_the_same_surrogates():
     # Made-up persons.
     text = "Keller came. Herr Dr. Anna Keller-Braun said so.\nAnna Keller left, Braun's Kellerei and Peter stayed. Call Anna Maria."
