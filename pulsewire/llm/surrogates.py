@@ -56,8 +56,10 @@ ENTITY = re.compile(
 
 #: Every entity holds a digit, an ``@`` or one of these words, and none runs over a line's end.
 _SIGNS = re.compile("[0-9@]")
-_SIGN_WORDS = [*_TITLES, "AKIA", "ASIA", "oken", "ecret", "assw", "pi_key", "pi-key", "pikey", "TOKEN", "SECRET", "PASSW", "API_KEY", "API-KEY", "APIKEY"]
-_ANY_SIGN = re.compile("|".join(["[0-9@]", *_SIGN_WORDS]))
+_SIGN_WORDS = [*_TITLES, "AKIA", "ASIA"]
+#: These count in any letter case.
+_KEY_WORDS = ["token", "secret", "passw", "api_key", "api-key", "apikey"]
+_ANY_SIGN = re.compile("|".join(["[0-9@]", *_SIGN_WORDS, f"(?i:{'|'.join(_KEY_WORDS)})"]))
 
 _LETTER_SETS = [
     "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "àáâãäåèéêëìíîïòóôõöùúûü", "ÀÁÂÃÄÅÈÉÊËÌÍÎÏÒÓÔÕÖÙÚÛÜ",
@@ -185,7 +187,8 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
 
 def find_entities(text: str) -> Iterator[re.Match]:
     """All entities in order; only lines that can hold one are searched."""
-    signs = _ANY_SIGN if any(w in text for w in _SIGN_WORDS) else _SIGNS
+    folded = text.casefold()
+    signs = _ANY_SIGN if any(w in text for w in _SIGN_WORDS) or any(w in folded for w in _KEY_WORDS) else _SIGNS
     done = 0
     while sign := signs.search(text, done):
         start = max(done, text.rfind("\n", 0, sign.start()) + 1)

@@ -114,6 +114,13 @@ def test_international_phone_numbers_are_replaced_in_any_grouping():
     assert one == other
 
 
+def test_secrets_are_found_whatever_the_case_of_their_key_word():
+    # Made-up credentials without digits.
+    for key in ("Api-Key: ", "apiKey = ", "PassWord: ", "TOKEN=", "sEcReT: "):
+        new, found = surrogates.replace_entities(f"first line\n{key}qwertzuiopas\nlast line", b"k")
+        assert [kind for kind, _, _ in found] == ["secret"] and "qwertzuiopas" not in new and key in new
+
+
 def test_further_mentions_of_a_person_get_the_same_surrogates():
     # Made-up persons.
     text = "Keller came. Herr Dr. Anna Keller-Braun said so.\nAnna Keller left, Braun's Kellerei and Peter stayed. Call Anna Maria."
