@@ -10,6 +10,7 @@ all pieces of the same length, so no piece passes through one task or the Spark
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections import defaultdict
 from collections.abc import Iterator
@@ -34,12 +35,17 @@ Pattern = tuple[int, tuple[int, ...]]
 
 
 def load_encoding(ranks: str):
-    """A byte-level BPE encoding from a file of base64 tokens and their ids."""
+    """A byte-level BPE encoding from a file of base64 tokens and their ids.
+
+    The tokens that are matched before merging come from the ``.json`` file of the same name.
+    """
     import tiktoken
 
+    with open(os.path.splitext(ranks)[0] + ".json", encoding="utf-8") as whole:
+        added = {token["content"]: token["id"] for token in json.load(whole)["added_tokens"]}
     with open(ranks, "rb") as lines:
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens=added)
 
 
 def tokenize(docs: DataFrame, ranks: str, size: int = SEQUENCE_TOKENS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -65,7 +71,7 @@ def tokenize(docs: DataFrame, ranks: str, size: int = SEQUENCE_TOKENS, id_col: s
         for batch in slices(batches):
             row, start, length, ids, total, nth = [], [], [], [], [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
-                tokens = np.concatenate([encoding.encode_to_numpy(text or "", disallowed_special=()).astype("<u4"), end])
+                tokens = np.concatenate([encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4"), end])
                 for at in range(0, len(tokens), size):
                     piece = tokens[at : at + size]
                     row.append(i)
