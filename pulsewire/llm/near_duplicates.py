@@ -125,9 +125,11 @@ def _likely(pairs: DataFrame, nodes: DataFrame, similarity: float, k: int) -> Da
         return nodes.select(F.col("node").alias(name), F.col("sketch").alias(f"s{name}"), F.col("n").alias(f"n{name}"))
 
     joined = pairs.join(side("u"), "u").join(side("v"), "v")
-    union = F.slice(F.array_sort(F.array_union("su", "sv")), 1, k)
+    # The sketches of two small sets are the sets themselves, so their whole union counts.
+    small = (F.col("nu") <= k) & (F.col("nv") <= k)
+    union = F.slice(F.array_sort(F.array_union("su", "sv")), F.lit(1), F.when(small, 2 * k).otherwise(k))
     shared = F.size(F.array_intersect(union, F.array_intersect("su", "sv")))
-    slack = F.when((F.col("nu") > k) | (F.col("nv") > k), SLACK * sqrt(similarity * (1 - similarity) / k)).otherwise(1e-9)
+    slack = F.when(small, 1e-9).otherwise(SLACK * sqrt(similarity * (1 - similarity) / k))
     return joined.where(shared >= (similarity - slack) * F.size(union)).select("u", "v")
 
 

@@ -237,6 +237,14 @@ def test_near_duplicates_match_brute_force(spark, docs, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_small_sets_at_the_limit_are_linked(spark):
+    # 32 and 31 words of which 28 are shared: exactly four fifths of the 35 in all.
+    words = [[f"w{i}x{j}" for j in range(35)] for i in range(40)]
+    rows = [(2 * i + side, " ".join(w[:32] if side == 0 else w[4:])) for i, w in enumerate(words) for side in (0, 1)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=1).collect()
+    assert sorted(r[2] for r in found) == sorted(2 * i for i in range(40) for _ in (0, 1))
+
+
 def test_toxic_examples_are_recognised(spark, docs, nothing):
     rows = [(i, sentence(i + 50, 40) + (" you awful zorgling" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
