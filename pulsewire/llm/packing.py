@@ -14,6 +14,7 @@ import json
 import os
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -96,14 +97,15 @@ def pack_lengths(histogram: dict[int, int], size: int = SEQUENCE_TOKENS) -> list
     """
     open_packs: dict[int, list[Pattern]] = defaultdict(list)  # by free space
     for length in sorted(histogram, reverse=True):
-        left, extended = histogram[length], []
+        left = histogram[length]
         for free in range(size, length - 1, -1):
             while left and open_packs.get(free):
                 count, lengths = open_packs[free].pop()
                 used = min(count, left)
                 if count > used:
                     open_packs[free].append((count - used, lengths))
-                extended.append((free - length, (used, (*lengths, length))))
+                # Further pieces of this length can follow when the scan comes to the smaller space.
+                open_packs[free - length].append((used, (*lengths, length)))
                 left -= used
             if not left:
                 break
@@ -111,22 +113,21 @@ def pack_lengths(histogram: dict[int, int], size: int = SEQUENCE_TOKENS) -> list
             each = size // length
             for held, times in ((each, left // each), (left % each, 1)):
                 if held and times:
-                    extended.append((size - held * length, (times, (length,) * held)))
-        for free, pattern in extended:
-            open_packs[free].append(pattern)
+                    open_packs[size - held * length].append((times, (length,) * held))
     return [pattern for free in sorted(open_packs) for pattern in open_packs[free]]
 
 
-def _slots(patterns: list[Pattern]) -> list[tuple[int, int, int, int, int]]:
-    """Length, first rank, last rank, first sequence and offset of each place in each pattern."""
+def _slots(patterns: list[Pattern]) -> list[tuple[int, int, int, int, int, int]]:
+    """Length, first rank, last rank, first sequence, offset and number of places of each length in each pattern."""
     used: dict[int, int] = defaultdict(int)
     slots, sequence = [], 0
     for count, lengths in patterns:
         offset = 0
-        for length in lengths:
-            slots.append((length, used[length], used[length] + count - 1, sequence, offset))
-            used[length] += count
-            offset += length
+        for length, run in groupby(lengths):
+            held = len(list(run))
+            slots.append((length, used[length], used[length] + count * held - 1, sequence, offset, held))
+            used[length] += count * held
+            offset += length * held
         sequence += count
     return slots
 
@@ -137,14 +138,16 @@ def place(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     counts = pieces.groupBy("part", "length").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     slots = spark.createDataFrame(
-        _slots(pack_lengths(histogram, size)), "length long, first_rank long, last_rank long, first_sequence long, offset long")
+        _slots(pack_lengths(histogram, size)), "length long, first_rank long, last_rank long, first_sequence long, first_offset long, held long")
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("part", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     ranked = pieces.join(sized(before.checkpoint()), ["part", "length"]).withColumn("rank", F.col("before") + F.col("nth"))
     # The patterns depend on the number of distinct lengths only, at most one sequence's tokens.
     placed = ranked.join(F.broadcast(slots), "length").where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
-    return placed.withColumn("sequence_id", F.col("first_sequence") + F.col("rank") - F.col("first_rank")).drop(
-        "part", "nth", "before", "rank", "first_rank", "last_rank", "first_sequence")
+    nth = F.col("rank") - F.col("first_rank")
+    return placed.withColumns({
+        "sequence_id": F.col("first_sequence") + F.floor(nth / F.col("held")), "offset": F.col("first_offset") + nth % F.col("held") * F.col("length"),
+    }).drop("part", "nth", "before", "rank", "first_rank", "last_rank", "first_sequence", "first_offset", "held")
 
 
 def pack(docs: DataFrame, ranks: str, size: int = SEQUENCE_TOKENS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -146,6 +146,10 @@ def test_permutation_reaches_every_value_and_moves_all():
         assert sorted(moved) == list(range(size)) and all(i != m for i, m in enumerate(moved))
 
 
+def test_open_packs_are_filled_before_new_ones_begin():
+    assert sum(count for count, _ in packing.pack_lengths({700: 100, 100: 1000})) == 170
+
+
 def test_benchmark_passages_are_found_and_removed(spark, docs, nothing):
     passage = " ".join(BASE.split()[40:70])
     benchmark = spark.createDataFrame([("a", passage.upper().replace("É", "é")), ("b", "same line same"), ("c", None), ("d", "")], "item_id string, text string")
