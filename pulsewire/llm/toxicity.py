@@ -1,16 +1,17 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are vectors of byte 5-grams weighted by TF-IDF, limited to those grams whose presence
-differs between the labels.  The labelled examples lie in an inverted index cut into blocks;
-for each gram and block it keeps the largest weight.  The sum of those bounds tells which
-blocks can still hold a nearer example, so the nearest examples by exact cosine are found
-without scoring all.  They vote by closeness, against a prior from all labels.
+Texts are vectors of all byte 5-grams that the labelled examples hold, weighted by TF-IDF and
+by how much a gram's presence differs between the labels.  Without the latter, the subject of
+a text would outweigh its tone.  The cosines with all examples are exact: frequent grams are
+multiplied as a dense matrix, the others through an inverted index.  The nearest examples vote
+by closeness, against a prior from all labels.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,19 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulsewire.functions.ranking import top_k
 from pulsewire.llm import words as W
 from pulsewire.llm.tables import read, sample_per_group, sized, written
 
-#: Labelled texts per label that serve as examples, and grams that make up the vectors.
+#: Labelled texts per label that serve as examples.
 EXAMPLES = 3000
-GRAMS = 3000
-#: Smallest difference between the labels, in standard errors, that makes a gram count.
-LEAST_DIFFERENCE = 6.0
 NEIGHBOURS = 15
 #: Votes that the prior counts for.
 PRIOR_VOTES = 0.5
 BLOCK = 64
+#: A gram is frequent if one in so many examples holds it.
+FREQUENT = 16
 SIZE = 5
 
 _FOLD = np.where(np.arange(256) < 0x80, 0x20, np.arange(256)).astype(np.uint64)
@@ -79,7 +78,7 @@ class Vocabulary:
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples by gram and block, with the largest weight in each block."""
+    """Labelled examples as blocks of sparse vectors."""
 
     vocabulary: Vocabulary
     idf: np.ndarray
@@ -87,7 +86,6 @@ class ExampleIndex:
     weights: np.ndarray
     ids: list
     matrix: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
-    largest: np.ndarray
     prior: float
 
     def vectors(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -100,31 +98,54 @@ class ExampleIndex:
             if length > 0:
                 yield int(row[a]), gram[a:b], weight[a:b] / length
 
+    @cached_property
+    def _by_gram(self) -> tuple[np.ndarray, ...]:
+        """Frequent grams as a matrix over the examples, and lists of examples for the others."""
+        lengths = np.concatenate([np.diff(np.append(begin, len(grams))) for begin, grams, _ in self.matrix])
+        row = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+        gram, value = (np.concatenate([block[i] for block in self.matrix]) for i in (1, 2))
+        held = np.bincount(gram, minlength=len(self.idf))
+        frequent = held * FREQUENT >= len(lengths)
+        number, often = np.cumsum(frequent) - 1, frequent[gram]
+        dense = np.zeros((int(frequent.sum()), len(lengths)), np.float32)
+        dense[number[gram[often]], row[often]] = value[often]
+        order = np.flatnonzero(~often)[np.argsort(gram[~often], kind="stable")]
+        held[frequent] = 0
+        return frequent, number, dense, np.cumsum(held) - held, held, row[order], value[order]
+
+    def cosines(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The cosine of each text, given by grams and weights, with each example."""
+        frequent, number, dense, begin, held, row, value = self._by_gram
+        queries, out = np.zeros((len(texts), len(dense)), np.float32), np.zeros((len(texts), len(self.ids)))
+        for i, (gram, weight) in enumerate(texts):
+            often = frequent[gram]
+            queries[i, number[gram[often]]] = weight[often]
+            gram, weight = gram[~often], weight[~often]
+            n = held[gram]
+            at = np.repeat(begin[gram] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            out[i] = np.bincount(row[at], np.repeat(weight, n) * value[at], len(self.ids))
+        return out + queries @ dense
+
+    @staticmethod
+    def _largest(cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
+        found = np.flatnonzero((cosines >= least) & (cosines > 0))
+        found = found[np.lexsort((found, -cosines[found]))[:k]]
+        return found, cosines[found]
+
     def nearest(self, gram: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples of largest cosine above 0, nearest first, and their cosines."""
-        bounds = weight @ self.largest[gram]
-        query = np.zeros(len(self.idf))
-        query[gram] = weight
-        found, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(cosines) == k and cosines[-1] >= bounds[block] + 1e-12):
-                break
-            begin, grams, values = self.matrix[block]
-            scores = np.add.reduceat(np.append(query[grams] * values, 0.0), begin)
-            hit = np.flatnonzero(scores > 0)
-            found, cosines = np.concatenate([found, hit + block * BLOCK]), np.concatenate([cosines, scores[hit]])
-            order = np.lexsort((found, -cosines))[:k]
-            found, cosines = found[order], cosines[order]
-        return found, cosines
-
-    def score(self, gram: np.ndarray, weight: np.ndarray) -> tuple[float, list]:
-        found, cosines = self.nearest(gram, weight, NEIGHBOURS)
-        votes = self.weights[found] * cosines / (1.05 - np.minimum(cosines, 1.0))
-        return float((votes @ self.labels[found] + PRIOR_VOTES * self.prior) / (votes.sum() + PRIOR_VOTES)), [self.ids[i] for i in found[:3]]
-
-
-def _telling_grams(examples: DataFrame, totals: dict[int, int]) -> np.ndarray:
-    """The grams that occur most unequally in texts of the two labels."""
+        return self._largest(self.cosines([(gram, weight)])[0], k)
+
+    def scores(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[float, list]]:
+        for row in self.cosines(texts):
+            found, cosines = self._largest(row, NEIGHBOURS)
+            votes = self.weights[found] * cosines / (1.05 - np.minimum(cosines, 1.0))
+            yield float((votes @ self.labels[found] + PRIOR_VOTES * self.prior) / (votes.sum() + PRIOR_VOTES)), [self.ids[i] for i in found[:3]]
+
+
+def _example_grams(examples: DataFrame, totals: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """All grams of the examples in order, and how telling each is: 1 if both labels hold it equally often."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.slices(batches):
@@ -140,12 +161,14 @@ def _telling_grams(examples: DataFrame, totals: dict[int, int]) -> np.ndarray:
 
     counted = examples.select("text", "label").mapInArrow(run, "gram long, label int, n long")
     both = counted.groupBy("gram").agg(*(F.sum(F.when(F.col("label") == y, F.col("n")).otherwise(0)).alias(f"n{y}") for y in (0, 1)))
-    share = [F.col(f"n{y}") / max(totals.get(y, 0), 1) for y in (0, 1)]
-    pooled = (F.col("n0") + F.col("n1") + 1) / (sum(totals.values()) + 2)
-    error = F.sqrt(pooled * (1 - pooled) * sum(1 / max(totals.get(y, 0), 1) for y in (0, 1)))
-    scored = both.withColumn("difference", F.abs(share[0] - share[1]) / error).where(F.col("difference") >= LEAST_DIFFERENCE)
-    chosen = top_k(scored, [F.col("difference").desc(), F.col("gram")], GRAMS).select("gram").collect()
-    return np.array([r["gram"] for r in chosen], np.int64).view(np.uint64)
+    table = both.toArrow()
+    n = [table[f"n{y}"].to_numpy().astype(float) for y in (0, 1)]
+    size = [max(totals.get(y, 0), 1) for y in (0, 1)]
+    pooled = (n[0] + n[1] + 1) / (sum(totals.values()) + 2)
+    squared_error = pooled * (1 - pooled) * (1 / size[0] + 1 / size[1])
+    grams = table["gram"].to_numpy().astype(np.int64).view(np.uint64)
+    order = np.argsort(grams)
+    return grams[order], (1 + (n[0] / size[0] - n[1] / size[1]) ** 2 / squared_error)[order]
 
 
 def _document_frequencies(docs: DataFrame, text_col: str, vocabulary: Vocabulary) -> tuple[np.ndarray, int]:
@@ -160,10 +183,9 @@ def _document_frequencies(docs: DataFrame, text_col: str, vocabulary: Vocabulary
             seen[size] += batch.num_rows
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(size + 1)), pa.array(seen)], ["gram", "n"])
 
-    rows = docs.select(F.col(text_col).alias("text")).mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).collect()
+    rows = docs.select(F.col(text_col).alias("text")).mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(size + 1, np.int64)
-    for r in rows:
-        out[r["gram"]] = r["n"]
+    out[rows["gram"].to_numpy()] = rows["n"].to_numpy()
     return out[:size], int(out[size])
 
 
@@ -184,42 +206,39 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     # At most ``examples`` rows per label.
     sample = written(texts.join(F.broadcast(chosen), "id").where(F.xxhash64("text") == F.col("h")).dropDuplicates(["h", "label"]), "examples")
     counts = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    vocabulary = Vocabulary(_telling_grams(sample, counts))
+    grams, telling = _example_grams(sample, counts)
+    vocabulary = Vocabulary(grams)
     seen, total = _document_frequencies(docs, text_col, vocabulary)
-    idf = np.log((1 + total) / (1 + seen)) + 1
+    idf = (np.log((1 + total) / (1 + seen)) + 1) * telling
     prior = totals.get(1, 0) / sum(totals.values())
-    empty = ExampleIndex(vocabulary, idf, np.zeros(0), np.zeros(0), [], [], np.zeros((len(idf), 0)), prior)
+    empty = ExampleIndex(vocabulary, idf, np.zeros(0), np.zeros(0), [], [], prior)
 
-    kind = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("label", T.IntegerType()), T.StructField("grams", T.ArrayType(T.IntegerType())), T.StructField("weights", T.ArrayType(T.DoubleType()))])
+    kind = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("label", T.IntegerType()), T.StructField("grams", T.BinaryType()), T.StructField("weights", T.BinaryType())])
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.slices(batches):
             found = list(empty.vectors(batch.column("text")))
             at = pa.array([i for i, _, _ in found], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(at), batch.column("label").take(at), pa.array([g.astype(np.int32) for _, g, _ in found], pa.list_(pa.int32())),
-                 pa.array([w for _, _, w in found], pa.list_(pa.float64()))], kind.names)
+                [batch.column("id").take(at), batch.column("label").take(at), pa.array([g.astype("<i4").tobytes() for _, g, _ in found], pa.binary()),
+                 pa.array([w.astype("<f4").tobytes() for _, _, w in found], pa.binary())], kind.names)
 
     rows = sample.select("id", "label", "text").mapInArrow(vectors, kind).orderBy("label", "id").collect()
-    # Examples with similar grams share a block, which tightens the bounds.
-    rows.sort(key=lambda r: (r["label"], int(r["grams"][int(np.argmax(r["weights"]))])))
-    blocks, largest = [], np.zeros((len(idf), -(-len(rows) // BLOCK)))
-    for number in range(largest.shape[1]):
-        part = rows[number * BLOCK : (number + 1) * BLOCK]
-        lengths = np.array([len(r["grams"]) for r in part])
-        grams, values = np.concatenate([r["grams"] for r in part]).astype(np.int64), np.concatenate([r["weights"] for r in part])
-        np.maximum.at(largest[:, number], grams, values)
-        blocks.append((np.cumsum(lengths) - lengths, grams, values))
+    blocks = []
+    for begin in range(0, len(rows), BLOCK):
+        part = rows[begin : begin + BLOCK]
+        lengths = np.array([len(r["grams"]) // 4 for r in part])
+        blocks.append((np.cumsum(lengths) - lengths, *(np.frombuffer(b"".join(r[name] for r in part), number) for name, number in (("grams", "<i4"), ("weights", "<f4")))))
     own = np.array([r["label"] for r in rows], float)
     scale = {y: totals[y] / counts[y] for y in counts}
     weights = np.array([scale[r["label"]] for r in rows]) / min(scale.values())
-    return ExampleIndex(vocabulary, idf, own, weights, [r["id"] for r in rows], blocks, largest, prior)
+    return ExampleIndex(vocabulary, idf, own, weights, [r["id"] for r in rows], blocks, prior)
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row its id, ``score`` (0 to 1, from the whole text) and ``evidence``, the ids of the nearest examples.
 
-    A text without any telling gram, an empty or a null text gets the share of label 1 among
+    A text without any gram of the examples, an empty or a null text gets the share of label 1 among
     all labelled texts, and 0 if nothing is labelled.  Repeated rows give repeated results;
     other columns are left out.
     """
@@ -231,8 +250,11 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex | None, id_col: str = "d
         index = shared.value
         for batch in W.slices(batches):
             score, evidence = np.full(batch.num_rows, 0.0 if index is None else index.prior), [[] for _ in range(batch.num_rows)]
-            for row, gram, weight in index.vectors(batch.column("text")) if index is not None else ():
-                score[row], evidence[row] = index.score(gram, weight)
+            texts = list(index.vectors(batch.column("text"))) if index is not None and index.ids else []
+            for begin in range(0, len(texts), BLOCK):
+                part = texts[begin : begin + BLOCK]
+                for (row, _, _), found in zip(part, index.scores([text[1:] for text in part]), strict=True):
+                    score[row], evidence[row] = found
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(score), pa.array(evidence, pa.list_(batch.schema.field("id").type))], schema.names)
 
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, schema).withColumnRenamed("id", id_col)

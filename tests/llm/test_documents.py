@@ -267,6 +267,15 @@ def test_toxic_examples_are_recognised(spark, docs, nothing):
     assert toxicity.score_toxicity(nothing, index).count() == 0 and toxicity.learn(table, table.limit(0)) is None
 
 
+def test_copies_of_rare_toxic_examples_are_recognised(spark):
+    # Made-up texts: no wording is shared by the toxic ones.
+    rows = [(i, sentence(i + 900, 40), int(i % 4 == 0)) for i in range(40)]
+    table = spark.createDataFrame(rows + [(i + 100, text, y) for i, text, y in rows], "doc_id long, text string, toxic int")
+    index = toxicity.learn(table, table.where("doc_id < 100").select("doc_id", "toxic"))
+    found = {r["doc_id"]: r for r in toxicity.score_toxicity(table, index).collect()}
+    assert all((found[i + 100]["score"] >= 0.5) == bool(y) and found[i + 100]["evidence"][0] == i for i, _, y in rows)
+
+
 def test_cascade_answers_exactly_for_every_url(spark):
     urls = [None, "", "no scheme", "http://", "HTTP://A.Example.ORG/es/1?x", "https://example.org/en/12#a", "https://myexample.org/es/", "x://org", "x://shop.com/de/", "x://com/fr/?"]
     urls += [f"http://h{i}.example.{t}/{p}/{i}" for i in range(300) for t in ("com", "org", "net") for p in ("de", "es", "en")]
