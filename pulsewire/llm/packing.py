@@ -12,8 +12,10 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import groupby
 
 import numpy as np
@@ -32,21 +34,55 @@ END_ID = 0
 #: How byte-level BPE splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: A run of white space that the pattern cannot split within tiktoken's stack.
+LONG_SPACE = re.compile(r"\s{10000}")
+
 Pattern = tuple[int, tuple[int, ...]]
 
 
-def load_encoding(ranks: str):
-    """A byte-level BPE encoding from a file of base64 tokens and their ids.
+def _whole_tokenizer(ranks: str) -> str:
+    """The tokenizer's full description, the ``.json`` file of the same name as the ranks."""
+    return os.path.splitext(ranks)[0] + ".json"
+
+
+def _read_ranks(ranks: str) -> dict[bytes, int]:
+    with open(ranks, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
+def token_bytes(ranks: str) -> list[bytes]:
+    """The bytes of each token that merging can give, by id."""
+    table = _read_ranks(ranks)
+    return sorted(table, key=table.__getitem__)
+
 
-    The tokens that are matched before merging come from the ``.json`` file of the same name.
+def load_encoder(ranks: str, added: bool = True) -> Callable[[str], np.ndarray]:
+    """Byte-level BPE from a file of base64 tokens and their ids, as a function from text to token ids.
+
+    The added tokens of the full description are matched before merging, or, without
+    ``added``, are plain text.  Texts with very long runs of white space go through the
+    slower library that reads the full description; the ids are the same.
     """
     import tiktoken
 
-    with open(os.path.splitext(ranks)[0] + ".json", encoding="utf-8") as whole:
-        added = {token["content"]: token["id"] for token in json.load(whole)["added_tokens"]}
-    with open(ranks, "rb") as lines:
-        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens=added)
+    with open(_whole_tokenizer(ranks), encoding="utf-8") as whole:
+        special = {token["content"]: token["id"] for token in json.load(whole)["added_tokens"]}
+    fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=_read_ranks(ranks), special_tokens=special)
+
+    @cache
+    def slow():
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(_whole_tokenizer(ranks))
+        tokenizer.encode_special_tokens = not added
+        return tokenizer
+
+    def encode(text: str) -> np.ndarray:
+        if LONG_SPACE.search(text):
+            return np.array(slow().encode(text, add_special_tokens=False).ids, "<u4")
+        return fast.encode_to_numpy(text, allowed_special="all" if added else set(), disallowed_special=()).astype("<u4")
+
+    return encode
 
 
 def tokenize(docs: DataFrame, ranks: str, size: int = SEQUENCE_TOKENS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -65,14 +101,14 @@ def tokenize(docs: DataFrame, ranks: str, size: int = SEQUENCE_TOKENS, id_col: s
     names = [f.name for f in schema]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(ranks)
+        encode = load_encoder(ranks)
         part = TaskContext.get().partitionId()
         seen: dict[int, int] = defaultdict(int)
         end = np.array([END_ID], "<u4")
         for batch in slices(batches):
             row, start, length, ids, total, nth = [], [], [], [], [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
-                tokens = np.concatenate([encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4"), end])
+                tokens = np.concatenate([encode(text or ""), end])
                 for at in range(0, len(tokens), size):
                     piece = tokens[at : at + size]
                     row.append(i)

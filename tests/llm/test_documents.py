@@ -82,9 +82,9 @@ def test_added_tokens_inside_texts_keep_their_ids():
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
     plain = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    encoding = packing.load_encoding(packing.default_ranks())
+    encode = packing.load_encoder(packing.default_ranks())
     for text in ("a <|endoftext|> b", "<|endoftext|><|endoftext|>x  ", "it's <|endoftext| >  \n<|endoftext|>"):
-        assert encoding.encode(text, allowed_special="all") == plain.encode(text, add_special_tokens=False).ids
+        assert encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_patterns_use_each_length_as_often_as_it_occurs():
