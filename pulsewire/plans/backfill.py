@@ -34,13 +34,13 @@ def store_paths(store_root: str) -> dict[str, str]:
 def import_tables(spark: SparkSession, tables: dict[str, DataFrame], store_root: str) -> None:
     """Load snapshots of the stored tables into the store layout under ``store_root``.
 
-    Rollups are written partitioned by date and hour of ``window_start``; the
-    registry is written as is.  Used to start a store from an existing export.
+    Rollups are written partitioned by date and hour of ``window_start``, the
+    registry by a hash of the name.  Used to start a store from an existing export.
     """
     paths = store_paths(store_root)
     for name, df in tables.items():
         if name == "repo_registry":
-            df.select(*schemas.REPO_REGISTRY.fieldNames()).write.mode("overwrite").parquet(paths[name])
+            store.write_registry(df, paths[name])
         else:
             store.write_rollup(df.select(*schemas.TABLES[name].fieldNames()), paths[name])
 

@@ -1,28 +1,38 @@
 """The stored rollups and registry as Parquet folders, merged in place.
 
 Rollup tables are partitioned by the UTC date of ``window_start`` (``dt``) and,
-inside a date, by its hour (``hr``).  A merge rewrites only the partitions its
-updates touch, using dynamic partition overwrite: a streaming micro-batch that
-touches the last few minutes rewrites one or two hours, not the table.
+inside a date, by its hour (``hr``).  A batch merge rewrites only the partitions its
+updates touch, using dynamic partition overwrite.
 
-Commit model: one writer per table.  Updates are first written to a staging
+A stream writes far more often, so it only *appends*: each trigger adds its running
+totals as new files beside the table (``<table>_recent``).  Readers take the newest
+total of each key, which makes a replayed trigger harmless.  From time to time the
+recent totals are folded into the table.
+
+Commit model: one writer per table.  Batch updates are first written to a staging
 folder (which also cuts their lineage), then metrics are measured, then touched
-partitions are replaced.  A crash between the stage and the replace leaves the
-table as it was; rerunning the merge is safe because merges replace, never add.
+partitions are replaced; rerunning a merge is safe because merges replace, never add.
+Changes that must not stop halfway, such as moving rows between two tables, go through
+:func:`replace_partitions`: all new contents are written first, and an interrupted
+replacement is carried out by whoever works on the store next.
 Where the catalog offers a transactional table format, ``MERGE INTO`` gives the
 same result atomically.
 
-The registry is append-only: each insert adds a file of names that were absent.
+The registry is insert-once and partitioned by a hash of the name (``part``), so that
+looking up a few names reads only their parts.
 """
 
 from __future__ import annotations
 
 import logging
 import os
+import threading
+import time
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pulsewire import schemas
 from pulsewire.functions.times import utc_date, utc_hour
@@ -32,6 +42,13 @@ from pulsewire.sources.tables import _exists
 log = logging.getLogger(__name__)
 
 PARTITIONS = ("dt", "hr")
+#: Parts of the registry, by a hash of the name.
+REGISTRY_PARTS = 64
+#: Folder of a store that holds replacements until they are complete.
+CHANGES = "_changes"
+
+_WRITTEN_AT = T.StructField("written_at", T.LongType())
+_finishing = threading.Lock()
 
 
 def join_path(root: str, *parts: str) -> str:
@@ -45,11 +62,27 @@ def scratch_path(root: str, label: str) -> str:
     return join_path(root, f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def _located(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as Hadoop sees it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``, sorted; none if it does not exist."""
+    fs, hpath = _located(spark, path)
+    return sorted(found.getPath().getName() for found in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
+def _mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, hpath = _located(spark, path)
+    fs.create(hpath, True).close()
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder this process created; never call it on caller-given paths."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _located(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
 
@@ -65,14 +98,14 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def balanced(df: DataFrame) -> DataFrame:
+def balanced(df: DataFrame, *by: str) -> DataFrame:
     """Group rows by partition before a partitioned write, letting AQE size the files.
 
     A rebalance on the partition columns gives each date-hour roughly one
     output file instead of one per task; adaptive execution splits a skewed
     hour into several tasks and merges small ones.
     """
-    return df.hint("rebalance", *PARTITIONS)
+    return df.hint("rebalance", *(by or PARTITIONS))
 
 
 def write_rollup(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -80,8 +113,8 @@ def write_rollup(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     balanced(with_partitions(df)).write.mode(mode).partitionBy(*PARTITIONS).parquet(path)
 
 
-def read_rollup(spark: SparkSession, path: str, name: str, keep_partitions: bool = False) -> DataFrame:
-    """Read a stored rollup with its schema; absent reads as empty."""
+def _read_folded(spark: SparkSession, path: str, name: str, keep_partitions: bool = False) -> DataFrame:
+    """The rows of a stored rollup without recent totals; absent reads as empty."""
     schema = schemas.TABLES[name]
     if not _exists(spark, path):
         df = spark.createDataFrame([], schema)
@@ -90,7 +123,130 @@ def read_rollup(spark: SparkSession, path: str, name: str, keep_partitions: bool
     cols = [F.col(f.name).cast(f.dataType) for f in schema.fields]
     if keep_partitions:
         cols += [F.col("dt"), F.col("hr")]
-    return df.select(*cols)
+    # An hour whose rows have moved elsewhere keeps one row of nulls.
+    return df.select(*cols).where(F.col("window_start").isNotNull())
+
+
+def read_rollup(spark: SparkSession, path: str, name: str, keep_partitions: bool = False) -> DataFrame:
+    """Read a stored rollup with its schema, recent totals included; absent reads as empty."""
+    stored = _read_folded(spark, path, name, keep_partitions)
+    if name not in schemas.ROLLUPS or not _exists(spark, _recent(path)):
+        return stored
+    latest = _latest_totals(spark, path, name)
+    return merge_ops.merge_rollup(stored, with_partitions(latest) if keep_partitions else latest, schemas.ROLLUPS[name][1])
+
+
+# ------------------------------------------------------- recent rows of a stream
+
+
+def _recent(path: str) -> str:
+    return f"{path.rstrip('/')}_recent"
+
+
+def _append_recent(path: str, rows: DataFrame) -> str:
+    """Write ``rows`` to a new folder beside the table at ``path``; return the folder."""
+    now = time.time_ns() // 1000
+    folder = scratch_path(_recent(path), f"at-{now}")
+    rows.withColumn("written_at", F.lit(now)).hint("rebalance").write.parquet(folder)
+    return folder
+
+
+def _recent_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows appended beside the table and not folded into it yet, with ``written_at``."""
+    folder = _recent(path)
+    whole = T.StructType([*schema.fields, _WRITTEN_AT])
+    if not _exists(spark, folder):
+        return spark.createDataFrame([], whole)
+    folded = max(map(int, _names(spark, join_path(folder, "_folded"))), default=0)
+    return spark.read.schema(whole).option("recursiveFileLookup", "true").parquet(folder).where(F.col("written_at") > folded)
+
+
+def append_totals(path: str, name: str, totals: DataFrame) -> str:
+    """Add running totals to the rollup at ``path`` without reading it; return the new folder.
+
+    They replace earlier totals of the same keys for every reader.
+    """
+    schema, _ = schemas.ROLLUPS[name]
+    return _append_recent(path, totals.select(*schema.fieldNames()))
+
+
+def _latest_totals(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The newest recent total of each key."""
+    schema, key = schemas.ROLLUPS[name]
+    rows = _recent_rows(spark, path, schema)
+    values = [c for c in schema.fieldNames() if c not in ("window_start", key)]
+    newest = rows.groupBy("window_start", key).agg(F.max_by(F.struct(*values), "written_at").alias("__v"))
+    return newest.select("window_start", key, "__v.*").select(*schema.fieldNames())
+
+
+def _last_written(rows: DataFrame) -> int | None:
+    return rows.agg(F.max("written_at")).first()[0]
+
+
+def fold_totals(spark: SparkSession, path: str, name: str) -> None:
+    """Merge the recent totals into the stored rollup at ``path``; only hours they touch are rewritten.
+
+    An interrupted run can be repeated: totals replace, so folding them twice changes nothing.
+    """
+    root, folder = path.rstrip("/").rsplit("/", 1)
+    finish_changes(spark, root)
+    schema, key = schemas.ROLLUPS[name]
+    last = _last_written(_recent_rows(spark, path, schema))
+    if last is None:
+        return
+    latest = with_partitions(_latest_totals(spark, path, name))
+    # One entry per touched hour: bounded by the time span of the recent totals.
+    touched = [(r["dt"], r["hr"]) for r in latest.select(*PARTITIONS).distinct().collect()]
+    stored = _read_folded(spark, path, name, keep_partitions=True).where(_touched_filter(touched))
+    replace_partitions(spark, root, {folder: merge_ops.merge_rollup(stored, latest, key)})
+    _mark(spark, join_path(_recent(path), "_folded", str(last)))
+
+
+# ------------------------------------------------- replacements that can be resumed
+
+
+def _layout(df: DataFrame) -> tuple[str, ...]:
+    return PARTITIONS if "dt" in df.columns else ("part",)
+
+
+def replace_partitions(spark: SparkSession, root: str, changes: dict[str, DataFrame]) -> None:
+    """Replace partitions of several tables under ``root`` together.
+
+    Each frame carries its partition columns and holds all rows that the table shall have
+    in the partitions it names.  Everything is written aside before the first table changes.
+    After an interruption, :func:`finish_changes` completes what had been written, and
+    otherwise nothing has happened.
+    """
+    aside = scratch_path(join_path(root, CHANGES), f"at-{time.time_ns() // 1000}")
+    for table, rows in changes.items():
+        by = _layout(rows)
+        balanced(rows, *by).write.partitionBy(*by).parquet(join_path(aside, table))
+    _mark(spark, join_path(aside, "_ready"))
+    _carry_out(spark, root, aside)
+    remove_own(spark, aside)
+
+
+def _carry_out(spark: SparkSession, root: str, aside: str) -> None:
+    for table in _names(spark, aside):
+        # A table without any row has no files to read.
+        if not table.startswith("_") and any("=" in part for part in _names(spark, join_path(aside, table))):
+            rows = spark.read.parquet(join_path(aside, table))
+            by = _layout(rows)
+            balanced(rows, *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(join_path(root, table))
+    _mark(spark, join_path(aside, "_done"))
+
+
+def finish_changes(spark: SparkSession, root: str) -> None:
+    """Carry out replacements under ``root`` that an earlier process wrote but did not complete."""
+    with _finishing:
+        for name in _names(spark, join_path(root, CHANGES)):
+            state = _names(spark, join_path(root, CHANGES, name))
+            if "_ready" in state and "_done" not in state:
+                log.info("completing the interrupted change %s", name)
+                _carry_out(spark, root, join_path(root, CHANGES, name))
+
+
+# ------------------------------------------------------------------ batch merges
 
 
 def _touched_filter(touched: list[tuple]) -> Column:
@@ -120,6 +276,10 @@ def merge_into_rollup(
     """
     schema, key = schemas.ROLLUPS[name]
     rows = updates.select(*schema.fieldNames())
+    if _exists(spark, _recent(path)):
+        fold_totals(spark, path, name)
+    else:
+        finish_changes(spark, path.rstrip("/").rsplit("/", 1)[0])
     if not stage:
         return _merge_staged(spark, path, name, key, with_partitions(rows))
     folder = scratch_path(staging_root, f"{name}-updates")
@@ -134,7 +294,7 @@ def _merge_staged(spark: SparkSession, path: str, name: str, key: str, staged: D
     touched = [(r["dt"], r["hr"]) for r in staged.select(*PARTITIONS).distinct().collect()]
     if not touched:
         return {"table_name": name, "inserted": 0, "changed": 0, "unchanged": 0, "written": 0}
-    target = read_rollup(spark, path, name, keep_partitions=True).where(_touched_filter(touched))
+    target = _read_folded(spark, path, name, keep_partitions=True).where(_touched_filter(touched))
     compare = ("window_end", "event_count")
     metrics = merge_ops.merge_metrics(target.drop(*PARTITIONS), staged.drop(*PARTITIONS), key, name, compare).first().asDict()
     merged = merge_ops.merge_rollup(target.drop(*PARTITIONS), staged.drop(*PARTITIONS), key)
@@ -149,11 +309,31 @@ def _merge_staged(spark: SparkSession, path: str, name: str, key: str, staged: D
     return metrics
 
 
-def read_registry(spark: SparkSession, path: str) -> DataFrame:
-    """Read the registry; absent reads as empty."""
+# ---------------------------------------------------------------------- registry
+
+
+def _with_part(df: DataFrame) -> DataFrame:
+    return df.withColumn("part", F.pmod(F.xxhash64("repo_name"), F.lit(REGISTRY_PARTS)).cast("int"))
+
+
+def write_registry(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write registry rows partitioned by a hash of the name."""
+    balanced(_with_part(df.select(*schemas.REPO_REGISTRY.fieldNames())), "part").write.mode(mode).partitionBy("part").parquet(path)
+
+
+def read_registry(spark: SparkSession, path: str, parts: list[int] | None = None) -> DataFrame:
+    """Read the registry, or only the ``parts`` that may hold the names of interest; absent reads as empty."""
+    columns = schemas.REPO_REGISTRY.fieldNames()
+    recent = _recent_rows(spark, path, schemas.REPO_REGISTRY).select(*columns)
     if not _exists(spark, path):
-        return spark.createDataFrame([], schemas.REPO_REGISTRY)
-    return spark.read.schema(schemas.REPO_REGISTRY).parquet(path)
+        return recent
+    schema = T.StructType([*schemas.REPO_REGISTRY.fields, T.StructField("part", T.IntegerType())])
+    stored = spark.read.schema(schema).parquet(path)
+    if parts is not None:
+        # Files written without parts may hold any name.
+        stored = stored.where(F.col("part").isin(parts) | F.col("part").isNull())
+    stored = stored.select(*columns)
+    return stored.unionByName(recent) if _exists(spark, _recent(path)) else stored
 
 
 def register_into(
@@ -162,22 +342,44 @@ def register_into(
     candidates: DataFrame,
     seen_at: Column | None,
     staging_root: str,
+    recent: bool = False,
 ) -> int:
-    """Append unregistered candidate names; return how many were added.
+    """Add unregistered candidate names; return how many were added.
 
     Names are stamped ``seen_at``, or with the candidates' own ``first_seen_at``
-    when ``seen_at`` is None.
+    when ``seen_at`` is None.  Only the registry's parts that may hold the candidates are
+    read.  With ``recent``, as suits a stream, the new rows go into one small file beside
+    the registry until :func:`fold_registry` sorts them in.
 
     Existing rows never change, so running it again adds nothing.
     """
-    registry = read_registry(spark, path)
     stage = scratch_path(staging_root, "registry-new")
     try:
-        new_rows = materialize(merge_ops.new_registrations(candidates, registry, seen_at), stage)
+        asked = candidates.select("repo_name").distinct() if seen_at is not None else candidates.select("repo_name", "first_seen_at")
+        names = materialize(_with_part(asked), join_path(stage, "names"))
+        parts = [r["part"] for r in names.select("part").distinct().collect()]  # at most REGISTRY_PARTS numbers
+        registry = read_registry(spark, path, parts)
+        new_rows = materialize(merge_ops.new_registrations(names.drop("part"), registry, seen_at), join_path(stage, "rows"))
         added = new_rows.count()
-        if added:
-            new_rows.write.mode("append").parquet(path)
+        if added and recent:
+            _append_recent(path, new_rows)
+        elif added:
+            write_registry(new_rows, path, "append")
     finally:
         remove_own(spark, stage)
     log.info("registered %d new repositories", added)
     return added
+
+
+def fold_registry(spark: SparkSession, path: str) -> None:
+    """Sort names that a stream registered lately into the registry's parts."""
+    root, folder = path.rstrip("/").rsplit("/", 1)
+    finish_changes(spark, root)
+    recent = _recent_rows(spark, path, schemas.REPO_REGISTRY)
+    last = _last_written(recent)
+    if last is None:
+        return
+    parts = [r["part"] for r in _with_part(recent).select("part").distinct().collect()]
+    merged = merge_ops.distinct_registry(read_registry(spark, path, parts))
+    replace_partitions(spark, root, {folder: _with_part(merged)})
+    _mark(spark, join_path(_recent(path), "_folded", str(last)))

@@ -3,10 +3,10 @@
 Three independent queries read the message stream, decode it, and count per
 1-minute event-time window by event type, repository and actor under a 2-minute
 watermark.  Each runs in update mode: every trigger emits the running total of
-every window it touched, and ``foreachBatch`` merges those rows into the stored
-table with replace semantics.  Because stored values are replaced by running
-totals, a micro-batch replayed after a restart rewrites the same values: no
-double counting.  Offsets and aggregation state live in one checkpoint per
+every window it touched, and ``foreachBatch`` appends those rows beside the stored
+table, whose readers take the newest total of each key.  A micro-batch replayed after
+a restart adds the same totals again, so nothing counts twice, and no trigger reads
+or rewrites what is stored.  Now and then the recent totals are folded into the table.  Offsets and aggregation state live in one checkpoint per
 query; the repository query also registers repositories it has not seen yet,
 stamped with the batch's write time.
 
@@ -34,6 +34,9 @@ from pulsewire.sources import store
 
 log = logging.getLogger(__name__)
 
+#: Micro-batches between two folds: an hour of 30-second triggers.
+FOLD_EVERY = 120
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -103,8 +106,9 @@ def start_rollup_query(
     resume: bool = False,
     state_store: str | None = None,
     state_partitions: int | None = None,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
-    """Start one rollup query that upserts every micro-batch into ``store_path``.
+    """Start one rollup query that adds every micro-batch's totals to the rollup at ``store_path``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: every 30
     seconds; ``{"availableNow": True}`` drains what is there and stops).  With
@@ -112,30 +116,40 @@ def start_rollup_query(
     raises instead of silently recounting from zero.  ``state_store="rocksdb"``
     keeps aggregation state in RocksDB for large key counts.  ``state_partitions``
     sets the number of state partitions on a first start; a checkpoint keeps it
-    from then on.
+    from then on.  Recent totals are folded into the stored table after every
+    ``fold_every`` micro-batches.
     """
     if resume and not _has_offsets(spark, checkpoint):
         raise FileNotFoundError(f"no streaming checkpoint to resume at {checkpoint}")
+    settings = {}
     if state_store == "rocksdb":
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
+        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB
     if state_partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
+        settings["spark.sql.shuffle.partitions"] = str(int(state_partitions))
+    store.finish_changes(spark, store_path.rstrip("/").rsplit("/", 1)[0])
     aggregated = rollup_stream(messages, name, window=window, watermark=watermark)
     _, key = schemas.ROLLUPS[name]
 
+    own: list[str] = []  # folders that this query has written and that are not folded yet
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            metrics = store.merge_into_rollup(spark, store_path, name, batch, staging_root, stage=False)
-            added = 0
+            written, added = batch.count(), 0
+            if written:
+                own.append(store.append_totals(store_path, name, batch))
             if registry_path is not None:
                 stamp = utc_literal(clock())
-                added = store.register_into(spark, registry_path, batch.select(F.col(key).alias("repo_name")), stamp, staging_root)
-            log.info("%s batch %d: written %d (inserted %d, changed %d), new repositories %d",
-                     name, batch_id, metrics["written"], metrics["inserted"], metrics["changed"], added)
+                added = store.register_into(spark, registry_path, batch.select(F.col(key).alias("repo_name")), stamp, staging_root, recent=True)
+            log.info("%s batch %d: written %d, new repositories %d", name, batch_id, written, added)
         finally:
             batch.unpersist()
+        if (batch_id + 1) % fold_every == 0:
+            store.fold_totals(spark, store_path, name)
+            while own:
+                store.remove_own(spark, own.pop())
+            if registry_path is not None:
+                store.fold_registry(spark, registry_path)
 
     writer = (
         aggregated.writeStream.outputMode("update")
@@ -144,11 +158,15 @@ def start_rollup_query(
         .queryName(f"{name}_{os.path.basename(checkpoint.rstrip('/'))}")
     )
     writer = writer.trigger(**(trigger or {"processingTime": config.TRIGGER}))
+    previous = {setting: spark.conf.get(setting, None) for setting in settings}
     try:
+        for setting, value in settings.items():
+            spark.conf.set(setting, value)
         return writer.start()
     finally:
         # A started query keeps its own copy of the session settings.
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for setting, value in previous.items():
+            spark.conf.unset(setting) if value is None else spark.conf.set(setting, value)
 
 
 def start_activity_rollups(
@@ -161,6 +179,7 @@ def start_activity_rollups(
     clock: Callable[[], _dt.datetime] = _utc_now,
     trigger: dict | None = None,
     resume: bool = False,
+    state_store: str | None = None,
     state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the three rollup queries over one message stream; the repository query registers names."""
@@ -177,6 +196,7 @@ def start_activity_rollups(
             clock=clock,
             trigger=trigger,
             resume=resume,
+            state_store=state_store,
             state_partitions=state_partitions,
         ))
     return queries

@@ -7,6 +7,7 @@ import glob
 import os
 
 from pulsewire import catalog, schemas
+from pulsewire.functions.times import utc_literal
 from pulsewire.sources import store
 
 
@@ -71,3 +72,80 @@ def test_upsert_copies_only_the_hours_that_messages_touch(spark, scratch):
     assert sorted(r["event_count"] for r in merged.collect()) == [1, 5, 5]
     copied = glob.glob(f"{scratch}/work/*/repo_minutes/dt=*/hr=*")
     assert [os.path.basename(path) for path in copied] == ["hr=1"]
+
+
+MINUTE = dt.timedelta(minutes=1)
+
+
+def _totals(spark, *rows):
+    return spark.createDataFrame([(t, t + MINUTE, name, n) for t, name, n in rows], schemas.REPO_MINUTES)
+
+
+def _stored(spark, path):
+    return sorted(((r["window_start"].hour, r["repo_name"], r["event_count"]) for r in store.read_rollup(spark, path, "repo_minutes").collect()), key=str)
+
+
+def test_a_trigger_writes_only_its_own_rows_and_a_replay_changes_nothing(spark, scratch):
+    hours = [dt.datetime(2024, 1, 1, hour, tzinfo=dt.timezone.utc) for hour in (1, 2)]
+    path = f"{scratch}/repo_minutes"
+    store.write_rollup(_totals(spark, (hours[0], "a", 1), (hours[0], None, 7), (hours[0], "twice", 1), (hours[0], "twice", 1), (hours[1], "b", 1)), path)
+    before = _files(path)
+    for totals in ([(hours[0], "a", 2), (hours[0], None, 8)], [(hours[0], "a", 3)], [(hours[0], "a", 3)]):
+        folder = store.append_totals(path, "repo_minutes", _totals(spark, *totals))
+        assert spark.read.parquet(folder).count() == len(totals)
+    assert _files(path) == before
+    want = [(1, "a", 3), (1, "twice", 1), (1, "twice", 1), (1, None, 8), (2, "b", 1)]
+    assert _stored(spark, path) == want
+    store.fold_totals(spark, path, "repo_minutes")
+    assert _stored(spark, path) == want
+    after = _files(path)
+    assert all(after.get(p) == before[p] for p in before if "hr=2" in p) and not any(p in after for p in before if "hr=1" in p)
+    # A later batch merge starts from the folded table.
+    store.append_totals(path, "repo_minutes", _totals(spark, (hours[1], "b", 5)))
+    store.merge_into_rollup(spark, path, "repo_minutes", _totals(spark, (hours[1], "b", 9)), f"{scratch}/staging")
+    assert _stored(spark, path)[-1] == (2, "b", 9)
+
+
+def test_an_interrupted_replacement_is_completed_later(spark, scratch, monkeypatch):
+    hour = dt.datetime(2024, 1, 1, 5, tzinfo=dt.timezone.utc)
+    path = f"{scratch}/repo_minutes"
+    store.write_rollup(_totals(spark, (hour, "a", 1), (hour, "b", 1)), path)
+    store.append_totals(path, "repo_minutes", _totals(spark, (hour, "a", 4)))
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "_carry_out", stop)
+        try:
+            store.fold_totals(spark, path, "repo_minutes")
+        except OSError:
+            pass
+    assert _stored(spark, path) == [(5, "a", 4), (5, "b", 1)]
+    store.finish_changes(spark, scratch)
+    assert sorted(r["event_count"] for r in spark.read.parquet(path).collect()) == [1, 4]
+    store.fold_totals(spark, path, "repo_minutes")
+    assert _stored(spark, path) == [(5, "a", 4), (5, "b", 1)]
+
+
+def test_registering_reads_only_the_parts_that_may_hold_the_names(spark, scratch, monkeypatch):
+    stamp = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    path = f"{scratch}/repo_registry"
+    store.write_registry(spark.createDataFrame([(f"r{i}", stamp) for i in range(500)] + [(None, stamp)], schemas.REPO_REGISTRY), path)
+    read, seen = store.read_registry, []
+
+    def watched(spark, path, parts=None):
+        found = read(spark, path, parts)
+        seen.append(found.inputFiles() if parts is None else found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(store, "read_registry", watched)
+    names = spark.createDataFrame([("r1",), ("new",), ("new",), (None,)], "repo_name string")
+    later = utc_literal(stamp + MINUTE)
+    assert store.register_into(spark, path, names, later, f"{scratch}/staging", recent=True) == 1
+    assert store.register_into(spark, path, names, later, f"{scratch}/staging", recent=True) == 0
+    assert "PartitionFilters: [(part#" in seen[0] and " IN (" in seen[0]
+    for _ in range(2):
+        rows = {r["repo_name"]: r["first_seen_at"] for r in read(spark, path).collect()}
+        assert len(rows) == 502 and rows["new"] > rows["r1"] and read(spark, path).count() == 502
+        store.fold_registry(spark, path)
