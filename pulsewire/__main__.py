@@ -10,6 +10,14 @@ tables under ``--store`` up to date until one of its queries stops:
 
     python -m pulsewire stream s3://bucket/messages --store s3://bucket/store
     python -m pulsewire stream --brokers broker:9092 --store s3://bucket/store
+
+The live job does the same from landed feed pages, ingestion and recounts of late events
+included; with ``--once`` it takes in what has landed and ends:
+
+    python -m pulsewire live s3://bucket/pages --store s3://bucket/store
+
+Both go on where they stopped when started again with the same ``--store``.  ``--resume``
+makes that a condition, so that lost checkpoints don't start the counts from zero.
 """
 
 from __future__ import annotations
@@ -31,8 +39,11 @@ def jobs() -> dict:
     }
 
 
-def run_stream(spark, folder: str | None, brokers: str | None, store_root: str, trigger: dict | None = None) -> None:
-    """Start the streaming rollups over a folder or a broker and wait until one of them stops."""
+def run_stream(spark, folder: str | None, brokers: str | None, store_root: str, trigger: dict | None = None, **settings) -> None:
+    """Start the streaming rollups over a folder or a broker and wait until one of them stops.
+
+    ``settings`` are ``resume``, ``state_store`` and ``state_partitions``.
+    """
     from pulsewire.sources.store import join_path
     from pulsewire.streaming import rollups
 
@@ -40,7 +51,7 @@ def run_stream(spark, folder: str | None, brokers: str | None, store_root: str,
     messages = rollups.read_message_stream(spark, folder, kafka=kafka)
     queries = rollups.start_activity_rollups(
         spark, messages, store_root=store_root, checkpoint_root=join_path(store_root, "_checkpoints"),
-        staging_root=join_path(store_root, "_staging"), trigger=trigger)
+        staging_root=join_path(store_root, "_staging"), trigger=trigger, **settings)
     rollups.run_until_any_stops(spark, queries)
 
 
@@ -54,7 +65,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the answer here as Parquet")
     parser.add_argument("--checkpoint-dir", help="checkpoint directory, when the session has none")
     parser.add_argument("--brokers", help="stream: Kafka bootstrap servers, instead of a folder")
-    parser.add_argument("--store", help="stream: where the stored tables and checkpoints are kept")
+    parser.add_argument("--store", help="stream, live: where the stored tables and checkpoints are kept")
+    parser.add_argument("--resume", action="store_true", help="stream, live: fail unless there are checkpoints to go on from")
+    parser.add_argument("--state-store", choices=["rocksdb"], help="stream, live: keep counting state in RocksDB")
+    parser.add_argument("--state-partitions", type=int, help="stream, live: partitions of the counting state, fixed at the first start")
+    parser.add_argument("--once", action="store_true", help="live: take in what has landed, then end")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
 
@@ -63,12 +78,19 @@ def main(argv: list[str] | None = None) -> int:
         for name, fn in sorted(available.items()):
             print(f"{name:38s} {(fn.__doc__ or '').strip().splitlines()[0]}")
         return 0
-    if args.job == "stream":
-        if not args.store or bool(args.folder) == bool(args.brokers):
-            parser.error("stream needs --store and either a folder or --brokers")
+    if args.job in ("stream", "live"):
+        if not args.store or bool(args.folder) == bool(args.brokers) or (args.job == "live" and args.brokers):
+            parser.error("stream needs --store and either a folder or --brokers; live needs --store and a folder")
         from pyspark.sql import SparkSession
 
-        run_stream(SparkSession.builder.appName("pulsewire-stream").getOrCreate(), args.folder, args.brokers, args.store)
+        from pulsewire.streaming.live import run_live
+
+        spark = SparkSession.builder.appName(f"pulsewire-{args.job}").getOrCreate()
+        settings = {"resume": args.resume, "state_store": args.state_store, "state_partitions": args.state_partitions}
+        if args.job == "live":
+            run_live(spark, args.folder, store_root=args.store, once=args.once, **settings)
+        else:
+            run_stream(spark, args.folder, args.brokers, args.store, **settings)
         return 0
     if args.job not in available or not args.folder:
         parser.error("give a job from --list and a folder")

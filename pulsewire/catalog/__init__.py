@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsewire import config
-from pulsewire.functions.times import floor_time, to_utc_datetime, utc_literal
+from pulsewire.functions.times import floor_time, to_utc_datetime, utc_date, utc_literal
+from pulsewire.operators import archive as archive_ops
 from pulsewire.operators import dashboard, feed, merge, reconcile, rollups, wire
+from pulsewire.plans import archive, compact, ingest, jobs
 from pulsewire.plans import backfill as backfill_plan
-from pulsewire.plans import ingest, jobs
 from pulsewire.sources import store, tables
 
 ALL = "all"
@@ -339,9 +340,57 @@ def distinct_repos_over_lookback(spark: SparkSession, folder: str, as_of=None, l
     return dashboard.distinct_repos_over_lookback(rollups.rollup_type_sketches(parsed), as_of, lookback)
 
 
+def type_minutes_sketches(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Per minute and per day: events by type with a mergeable sketch of their repositories.
+
+    The minute rows are stored first, and the day rows come from those, not from messages.
+    """
+    root = work_dir(spark, "type_sketches", work)
+    minutes, days = store.join_path(root, "minute"), store.join_path(root, "day")
+    store.write_rollup(rollups.rollup_type_sketches(_parsed(spark, folder)), minutes)
+    store.write_rollup(rollups.daily_sketches(spark.read.parquet(minutes).drop(*store.PARTITIONS)), days)
+    stored = spark.read.parquet(minutes).withColumn("grain", F.lit("minute")).unionByName(spark.read.parquet(days).withColumn("grain", F.lit("day")))
+    return stored.select("grain", "window_start", "window_end", "event_type", "event_count",
+                         F.hll_sketch_estimate("repo_sketch").alias("distinct_repo_count"), "repo_sketch")
+
+
+def clean_event_table(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Each event of the landed messages once, written by date; invalid messages go to quarantine."""
+    root = work_dir(spark, "clean_events", work)
+    messages = tables.wire_messages(spark, folder)
+    wire.invalid_events(messages).write.parquet(store.join_path(root, "quarantine"))
+    events = wire.clean_events(messages)
+    dated = events.withColumn("dt", utc_date(F.col("event_time")))
+    store.balanced(dated, "dt").write.partitionBy("dt").parquet(store.join_path(root, "events"))
+    return spark.read.schema(events.schema).parquet(store.join_path(root, "events")).select(*events.columns)
+
+
+def contributor_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Actors grouped by the day they first appear, and how many of them are active on each later day."""
+    return rollups.contributor_retention(_parsed(spark, folder))
+
+
+def registry_backfill_conflicts(spark: SparkSession, folder: str, threshold=config.WATERMARK) -> DataFrame:
+    """Registered repositories whose stamp is later than their earliest event by more than a threshold."""
+    return reconcile.registry_backfill_conflicts(_parsed(spark, folder), tables.repo_registry(spark, folder), threshold)
+
+
 # ------------------------------------------------------------------ feed
 
 
+def raw_event_archive(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Every event that any feed showed, once, with its full payload, archived by event type."""
+    root = work_dir(spark, "archive", work)
+    path = store.join_path(root, "events")
+    archive.archive_events(spark, tables.feed_pages(spark, folder), path, store.join_path(root, "_staging"))
+    return archive.read_archive(spark, path)
+
+
+def repo_daily_report(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Per repository and day, from archived payloads: contributors, commits, pull requests, issues, stars, forks and releases."""
+    return archive_ops.repo_daily_report(raw_event_archive(spark, folder, work))
+
+
 def explode_feed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """One row per element of every readable feed page."""
     return feed.explode_feed_pages(tables.feed_pages(spark, folder))
@@ -511,6 +560,13 @@ def backfill_activity_rollups(spark: SparkSession, folder: str, work: str | None
     return backfill_plan.read_rollups_long(spark, root)
 
 
+def compact_stored_rollups(spark: SparkSession, folder: str, as_of=None, keep_minutes: float = max(config.DASHBOARD_LOOKBACKS),
+                           work: str | None = None) -> DataFrame:
+    """Move stored per-minute rows older than any dashboard lookback into hourly tables; returns all six tables."""
+    root, _ = _import_store(spark, folder, backfill_plan.ROLLUP_NAMES, work)
+    compact.compact(spark, root, as_of, keep_minutes)
+    return compact.read_all(spark, root)
+
 
 # ------------------------------------------------------- reference SQL
 

@@ -29,7 +29,7 @@ marks AS (
 annotated AS (
     SELECT e.*, m.mark_before,
            coalesce(e.id_num IS NOT NULL AND m.mark_before IS NOT NULL AND e.id_num <= m.mark_before, false) AS seen,
-           coalesce(m.mark_before IS NULL OR e.id_num > m.mark_before, false) AS is_new,
+           e.id_num IS NOT NULL AND (m.mark_before IS NULL OR e.id_num > m.mark_before) AS is_new,
            json_type(e) = 'OBJECT' AS is_object,
            json_type(e, '$.type') AS type_type,
            json_type(e, '$.created_at') AS created_type

@@ -38,7 +38,7 @@ m_t AS (
     SELECT u.*,
            EXISTS (SELECT 1 FROM s_t s WHERE s.window_start = u.window_start AND s.name IS NOT DISTINCT FROM u.name) AS present,
            EXISTS (SELECT 1 FROM s_t s WHERE s.window_start = u.window_start AND s.name IS NOT DISTINCT FROM u.name
-                   AND s.window_end = u.window_end AND s.event_count = u.event_count) AS same
+                   GROUP BY s.window_start HAVING count(*) = 1 AND min(s.window_end) = u.window_end AND min(s.event_count) = u.event_count) AS same
     FROM u_t u
 ),
 u_r AS (
@@ -55,7 +55,7 @@ m_r AS (
     SELECT u.*,
            EXISTS (SELECT 1 FROM s_r s WHERE s.window_start = u.window_start AND s.name IS NOT DISTINCT FROM u.name) AS present,
            EXISTS (SELECT 1 FROM s_r s WHERE s.window_start = u.window_start AND s.name IS NOT DISTINCT FROM u.name
-                   AND s.window_end = u.window_end AND s.event_count = u.event_count) AS same
+                   GROUP BY s.window_start HAVING count(*) = 1 AND min(s.window_end) = u.window_end AND min(s.event_count) = u.event_count) AS same
     FROM u_r u
 ),
 u_a AS (
@@ -72,7 +72,7 @@ m_a AS (
     SELECT u.*,
            EXISTS (SELECT 1 FROM s_a s WHERE s.window_start = u.window_start AND s.name IS NOT DISTINCT FROM u.name) AS present,
            EXISTS (SELECT 1 FROM s_a s WHERE s.window_start = u.window_start AND s.name IS NOT DISTINCT FROM u.name
-                   AND s.window_end = u.window_end AND s.event_count = u.event_count) AS same
+                   GROUP BY s.window_start HAVING count(*) = 1 AND min(s.window_end) = u.window_end AND min(s.event_count) = u.event_count) AS same
     FROM u_a u
 ),
 candidates AS (SELECT DISTINCT repo_name FROM parsed WHERE event_time IS NOT NULL),

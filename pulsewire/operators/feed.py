@@ -34,21 +34,35 @@ from pulsewire.functions.times import parse_event_time, seconds_between
 REJECT_REASONS = ["not_object", "missing_id", "bad_id", "missing_type", "null_type", "missing_created_at"]
 
 
+# Fractions and exponents among the values that become text; a variant would rewrite them.
+_WRITTEN_NUMBER = r'(?<!\\)"(id|type|created_at|login|name)"(\s*:\s*)(-?[0-9]+(?:\.[0-9]+|(?=[eE]))(?:[eE][+-]?[0-9]+)?)'
+
+
 def page_array(body) -> F.Column:
-    """The page body as an array of variants; null when not a JSON array."""
-    return F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")
+    """The page body as an array of variants; null when not a JSON array.
+
+    The JSON parser stops after the first value of a text.  With an end mark behind the
+    body, a body followed by other text is invalid or gives more values.
+    """
+    marked = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end of page"]')))
+    whole = F.filter(F.array(marked), lambda v: (F.try_variant_get(v, "$[1]", "string") == "end of page") & F.try_variant_get(v, "$[2]", "variant").isNull())
+    return F.get(F.transform(whole, lambda v: F.try_variant_get(v, "$[0]", "array<variant>")), F.lit(0))
 
 
 def explode_pages(pages: DataFrame) -> DataFrame:
-    """``(feed, poll_seq, pos, event)`` for every element of every readable page.
+    """``(feed, poll_seq, fetched_at, pos, event)`` for every element of every readable page.
 
     Position 0 is the newest event.  Unreadable pages (another status, a null or
     truncated body, not an array) and empty arrays give no rows; elements
-    repeated in a page give separate rows.
+    repeated in a page give separate rows.  ``spelled`` is the event with its numbers
+    as text, where text would otherwise lose how they were written, and else null.
     """
-    readable = pages.where(F.col("status") == 200).select("feed", "poll_seq", page_array(F.col("body")).alias("__arr"))
-    exploded = readable.select("feed", "poll_seq", F.posexplode("__arr").alias("pos", "event"))
-    return exploded.withColumn("pos", F.col("pos").cast("int")).withColumn("id_num", V.id_number(F.col("event")))
+    body = F.col("body")
+    spelled = F.when(body.rlike(_WRITTEN_NUMBER), page_array(F.regexp_replace(body, _WRITTEN_NUMBER, '"$1"$2"$3"')))
+    place = ["feed", "poll_seq", "fetched_at"]
+    readable = pages.where(F.col("status") == 200).select(*place, page_array(body).alias("__arr"), spelled.alias("__spelled"))
+    exploded = readable.select(*place, "__spelled", F.posexplode("__arr").alias("pos", "event"))
+    return exploded.withColumn("spelled", F.get("__spelled", F.col("pos"))).drop("__spelled").withColumn("id_num", V.id_number(F.col("event")))
 
 
 def explode_feed_pages(pages: DataFrame) -> DataFrame:
@@ -57,7 +71,7 @@ def explode_feed_pages(pages: DataFrame) -> DataFrame:
         "feed",
         "poll_seq",
         "pos",
-        V.as_text(F.col("event"), "$.id").alias("id_text"),
+        V.as_text(F.coalesce("spelled", "event"), "$.id").alias("id_text"),
         "id_num",
         F.to_json(F.col("event")).alias("raw"),
     )
@@ -115,30 +129,32 @@ def element_fields(elements: DataFrame) -> DataFrame:
     """Everything later steps need from each raw event, taken before any shuffle.
 
     The raw event body (often kilobytes of payload) is reduced to the reject
-    reason an unseen event would get, whether ingestion may publish it, the five
-    wire fields as text, and the raw JSON only for events that would be
-    rejected.  Joining these few short columns with the marks moves far less
+    reason an unseen event would get, the five wire fields as text, and the raw
+    JSON only for events that would be rejected.  Joining these few short columns with the marks moves far less
     data than joining the bodies.
     """
-    e = F.col("event")
-    pre_reason = reject_reason(e)
-    publishable = (
-        V.is_object(e) & V.is_present(e, "$.type") & ~V.is_json_null(e, "$.type") & V.is_present(e, "$.created_at")
-    )
+    pre_reason = reject_reason(F.col("event"))
     return elements.select(
         "feed",
         "poll_seq",
         "pos",
         "id_num",
         pre_reason.alias("__reason"),
-        publishable.alias("__publishable"),
+        *wire_fields(),
+        F.when(pre_reason.isNotNull(), F.to_json("event")).alias("__raw"),
+    )
+
+
+def wire_fields() -> list[F.Column]:
+    """The five wire fields of exploded events as text; see :func:`flatten` for the names."""
+    e = F.coalesce("spelled", "event")
+    return [
         V.as_plain_text(e, "$.id").alias("id"),
         V.as_plain_text(e, "$.type").alias("type"),
         V.nested_name(e, "actor", "login", config.UNKNOWN).alias("actor_login"),
         V.nested_name(e, "repo", "name", config.UNKNOWN).alias("repo_name"),
         V.as_plain_text(e, "$.created_at").alias("created_at"),
-        F.when(pre_reason.isNotNull(), F.to_json(e)).alias("__raw"),
-    )
+    ]
 
 
 def annotate(pages: DataFrame, seed: DataFrame | None = None, block_polls: int = 1024) -> DataFrame:
@@ -148,9 +164,8 @@ def annotate(pages: DataFrame, seed: DataFrame | None = None, block_polls: int =
     text (``actor_login`` and ``repo_name`` flattened, see :func:`flatten`);
     ``seen`` (id at or below the mark), ``validated`` (not seen), ``reason``
     (reject reason of a validated event), ``accepted`` (validated without a
-    reason), ``is_new`` (above the mark, or no mark yet) and ``emitted`` (new, an
-    object, with a non-null type and a ``created_at`` key: what ingestion
-    publishes).
+    reason: what ingestion publishes) and ``is_new`` (a numeric id above the mark, or
+    any when there is no mark yet).
     """
     elements = explode_pages(pages)
     return annotate_with(elements, page_marks(pages, elements, seed, block_polls))
@@ -160,19 +175,18 @@ def annotate_with(elements: DataFrame, marks: DataFrame) -> DataFrame:
     """:func:`annotate` for elements whose page marks are already computed."""
     joined = element_fields(elements).join(marks.select("feed", "poll_seq", "mark_before"), ["feed", "poll_seq"], "left")
     seen = F.coalesce(F.col("id_num").isNotNull() & F.col("mark_before").isNotNull() & (F.col("id_num") <= F.col("mark_before")), F.lit(False))
-    is_new = F.coalesce(F.col("mark_before").isNull() | (F.col("id_num") > F.col("mark_before")), F.lit(False))
+    is_new = F.col("id_num").isNotNull() & (F.col("mark_before").isNull() | (F.col("id_num") > F.col("mark_before")))
     return (
         joined.withColumn("seen", seen)
         .withColumn("validated", ~F.col("seen"))
         .withColumn("reason", F.when(F.col("validated"), F.col("__reason")))
         .withColumn("accepted", F.col("validated") & F.col("reason").isNull())
         .withColumn("is_new", is_new)
-        .withColumn("emitted", is_new & F.col("__publishable"))
     )
 
 
 def new_events_by_id(pages: DataFrame) -> DataFrame:
-    """Elements whose numeric id exceeds the mark of earlier polls (all of them when there is no mark)."""
+    """Elements whose numeric id exceeds the mark of earlier polls (all that have one when there is no mark)."""
     return annotate(pages).where(F.col("is_new")).select("feed", "poll_seq", "pos", "id_num", "mark_before")
 
 
@@ -182,14 +196,14 @@ def validate_raw_events(pages: DataFrame) -> DataFrame:
     return annotated.select("feed", "poll_seq", "pos", F.col("reason").isNull().alias("accepted"), "reason")
 
 
-def flatten(annotated: DataFrame, rows: str = "accepted") -> DataFrame:
-    """The wire fields of ``rows`` events (``accepted`` or ``emitted``), plus ``feed, poll_seq, pos``.
+def flatten(annotated: DataFrame) -> DataFrame:
+    """The wire fields of accepted events, plus ``feed, poll_seq, pos``.
 
     ``actor_login`` is ``actor.login`` when ``actor`` is an object holding
     ``login`` (a JSON null stays null), otherwise ``unknown``; ``repo_name``
     likewise from ``repo.name``.  Strings are kept byte for byte.
     """
-    return annotated.where(F.col(rows)).select("feed", "poll_seq", "pos", *schemas.WIRE_FIELDS)
+    return annotated.where(F.col("accepted")).select("feed", "poll_seq", "pos", *schemas.WIRE_FIELDS)
 
 
 def flatten_raw_events(pages: DataFrame) -> DataFrame:
@@ -206,7 +220,7 @@ def with_emit_seq(flat: DataFrame) -> DataFrame:
 
 
 def replay_order(pages: DataFrame) -> DataFrame:
-    return with_emit_seq(flatten(annotate(pages), "emitted")).select("feed", "poll_seq", "pos", "emit_seq", "id")
+    return with_emit_seq(flatten(annotate(pages))).select("feed", "poll_seq", "pos", "emit_seq", "id")
 
 
 def encode(flat: DataFrame) -> DataFrame:
@@ -225,7 +239,7 @@ MESSAGE_COLUMNS = ["feed", "poll_seq", "emit_seq", *schemas.WIRE_FIELDS, "key",
 
 def ingest_messages(annotated: DataFrame) -> DataFrame:
     """Wire messages of annotated elements, in publishing order columns."""
-    return encode(with_emit_seq(flatten(annotated, "emitted"))).select(*MESSAGE_COLUMNS)
+    return encode(with_emit_seq(flatten(annotated))).select(*MESSAGE_COLUMNS)
 
 
 def rejected_events(annotated: DataFrame) -> DataFrame:
@@ -258,7 +272,7 @@ def poll_stats(pages: DataFrame) -> DataFrame:
     marks = page_marks(pages, elements)
     per_page = annotate_with(elements, marks).groupBy("feed", "poll_seq").agg(
         F.count_if("seen").cast("int").alias("seen"),
-        F.count_if("emitted").cast("int").alias("emitted"),
+        F.count_if("accepted").cast("int").alias("emitted"),
     )
     readable = pages.select(
         "feed", "poll_seq", ((F.col("status") == 200) & page_array(F.col("body")).isNotNull()).alias("readable")

@@ -35,6 +35,33 @@ def merge_rollup(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     return updates.select(*cols).unionByName(kept.select(*cols))
 
 
+def _measured(updates: DataFrame, stored: DataFrame, keys: tuple[str, ...], compare: tuple[str, ...]) -> DataFrame:
+    """Per update row whether its key is stored, and whether the merge leaves it as it is.
+
+    A key with several stored rows never stays as it is, since the merge makes one of them.
+    """
+    held = stored.groupBy(*[F.col(c).alias(f"__{c}") for c in keys]).agg(
+        F.count(F.lit(1)).alias("__rows"), *[F.min(c).alias(f"__t_{c}") for c in compare]
+    )
+    cond = F.lit(True)
+    for c in keys:
+        cond = cond & (updates[c].eqNullSafe(held[f"__{c}"]) if c == keys[-1] else updates[c] == held[f"__{c}"])
+    same = F.col("__rows") == 1
+    for c in compare:
+        same = same & F.col(c).eqNullSafe(F.col(f"__t_{c}"))
+    return updates.join(held, cond, "left").select(
+        *keys, F.col("__rows").isNotNull().alias("__present"), F.coalesce(same, F.lit(False)).alias("__same")
+    )
+
+
+def _counts() -> list[Column]:
+    return [
+        F.count_if(~F.col("__present")).cast("long").alias("inserted"),
+        F.count_if(F.col("__present") & ~F.col("__same")).cast("long").alias("changed"),
+        F.count_if("__same").cast("long").alias("unchanged"),
+    ]
+
+
 def merge_metrics(
     target: DataFrame,
     updates: DataFrame,
@@ -44,38 +71,12 @@ def merge_metrics(
 ) -> DataFrame:
     """Rows inserted, changed and unchanged if ``updates`` were merged into ``target``.
 
-    ``inserted``: update keys absent from the target.  ``unchanged``: update rows
-    equal in ``compare`` to some stored row with that key.  ``changed``: the
-    rest.  ``written = inserted + changed``.  Measure before writing.
+    ``inserted``: update keys absent from the target.  ``unchanged``: update rows whose key
+    has exactly one stored row, equal in ``compare``.  ``changed``: the rest.
+    ``written = inserted + changed``.  Measure before writing.
     """
-    stored = target.select(
-        F.col("window_start").alias("__ws"),
-        F.col(key).alias("__k"),
-        *[F.col(c).alias(f"__t_{c}") for c in compare],
-    ).distinct()
-    u = updates.select("window_start", key, *compare)
-    joined = u.join(
-        stored, (u["window_start"] == stored["__ws"]) & u[key].eqNullSafe(stored["__k"]), "left"
-    )
-    same = F.lit(True)
-    for c in compare:
-        same = same & F.col(c).eqNullSafe(F.col(f"__t_{c}"))
-    per_key = joined.groupBy("window_start", key).agg(
-        F.max(F.col("__ws").isNotNull().cast("int")).alias("__present"),
-        F.max((F.col("__ws").isNotNull() & same).cast("int")).alias("__same"),
-    )
-    counts = per_key.agg(
-        F.count_if(F.col("__present") == 0).alias("inserted"),
-        F.count_if((F.col("__present") == 1) & (F.col("__same") == 0)).alias("changed"),
-        F.count_if(F.col("__same") == 1).alias("unchanged"),
-    )
-    return counts.select(
-        F.lit(table_name).alias("table_name"),
-        F.col("inserted").cast("long"),
-        F.col("changed").cast("long"),
-        F.col("unchanged").cast("long"),
-        (F.col("inserted") + F.col("changed")).cast("long").alias("written"),
-    )
+    counts = _measured(updates, target, ("window_start", key), compare).agg(*_counts())
+    return counts.select(F.lit(table_name).alias("table_name"), "*", (F.col("inserted") + F.col("changed")).alias("written"))
 
 
 def distinct_registry(registry: DataFrame) -> DataFrame:
@@ -148,29 +149,8 @@ def merge_metrics_tagged(targets: DataFrame, updates: DataFrame, tables: tuple[s
     computed once however many tables they feed.  A table named in ``tables`` gets
     a row of zeros when nothing updates it.
     """
-    stored = targets.select(
-        F.col("table_name").alias("__tn"),
-        F.col("window_start").alias("__ws"),
-        F.col("name").alias("__k"),
-        F.col("window_end").alias("__t_window_end"),
-        F.col("event_count").alias("__t_event_count"),
-    ).distinct()
-    cond = (
-        (updates["table_name"] == stored["__tn"])
-        & (updates["window_start"] == stored["__ws"])
-        & updates["name"].eqNullSafe(stored["__k"])
-    )
-    joined = updates.join(stored, cond, "left")
-    same = F.col("window_end").eqNullSafe(F.col("__t_window_end")) & F.col("event_count").eqNullSafe(F.col("__t_event_count"))
-    per_key = joined.groupBy("table_name", "window_start", "name").agg(
-        F.max(F.col("__ws").isNotNull().cast("int")).alias("__present"),
-        F.max((F.col("__ws").isNotNull() & same).cast("int")).alias("__same"),
-    )
-    counts = per_key.groupBy("table_name").agg(
-        F.count_if(F.col("__present") == 0).cast("long").alias("inserted"),
-        F.count_if((F.col("__present") == 1) & (F.col("__same") == 0)).cast("long").alias("changed"),
-        F.count_if(F.col("__same") == 1).cast("long").alias("unchanged"),
-    )
+    marked = _measured(updates, targets, ("table_name", "window_start", "name"), ("window_end", "event_count"))
+    counts = marked.groupBy("table_name").agg(*_counts())
     if tables:
         named = updates.sparkSession.createDataFrame([(t,) for t in tables], "table_name string")
         counts = named.join(counts, "table_name", "left").na.fill(0)

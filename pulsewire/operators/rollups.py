@@ -13,7 +13,7 @@ before the shuffle and never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsewire import config
@@ -117,6 +117,32 @@ def rollup_type_sketches(parsed: DataFrame, *, window=config.WINDOW, lg_k: int =
     ).select(F.col("__w.start").alias("window_start"), F.col("__w.end").alias("window_end"), "event_type", "event_count", "repo_sketch")
 
 
+def daily_sketches(minutes: DataFrame) -> DataFrame:
+    """Per UTC day and event type, the counts and merged sketches of stored per-minute rows."""
+    start = floor_time(F.col("window_start"), 86_400)
+    days = minutes.groupBy(start.alias("window_start"), "event_type").agg(
+        F.sum("event_count").alias("event_count"), F.hll_union_agg("repo_sketch").alias("repo_sketch"))
+    return days.select("window_start", (F.col("window_start") + F.make_dt_interval(days=F.lit(1))).alias("window_end"), "event_type", "event_count", "repo_sketch")
+
+
+def contributor_retention(parsed: DataFrame) -> DataFrame:
+    """Of the actors first active on one UTC day, how many are active on each later day.
+
+    Each actor's days are gathered as a set, at most one entry per day of history, so the
+    events themselves are shuffled only once and already reduced.
+    """
+    named = parsed.where("event_time is not null and actor_login is not null")
+    per_actor = named.groupBy("actor_login").agg(F.collect_set(utc_date(F.col("event_time"))).alias("days"))
+    active = per_actor.select(F.array_min("days").alias("cohort_day"), F.explode("days").alias("day"))
+    counts = active.groupBy("cohort_day", "day").agg(F.count(F.lit(1)).alias("active_actors"))
+    # One row per pair of days.  All actors of a cohort are active on its first day.
+    size = F.max(F.when(F.col("day") == F.col("cohort_day"), F.col("active_actors"))).over(Window.partitionBy("cohort_day"))
+    sized = counts.withColumn("cohort_size", size)
+    return sized.select(
+        "cohort_day", "day", F.date_diff("day", "cohort_day").alias("day_number"), "cohort_size", "active_actors",
+        (F.col("active_actors") / F.col("cohort_size")).alias("retention"))
+
+
 def tagged_counts_and_names(parsed: DataFrame, *, window=config.WINDOW) -> DataFrame:
     """Per-window counts by type, repository and actor, plus the distinct repository names,
     from one grouping-sets aggregation, as ``table_name, window_start, window_end, name,

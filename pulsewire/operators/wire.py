@@ -17,21 +17,33 @@ from pulsewire import config, schemas
 from pulsewire.functions.scan import max_before
 from pulsewire.functions.times import floor_time, parse_event_time, seconds_between, seconds_of
 
-_ONE_EVENT = T.ArrayType(schemas.WIRE_EVENT)
+_EVENTS = T.ArrayType(schemas.WIRE_EVENT)
+#: The object put behind a message, which shows where the message ended.
+_END = "end of message"
+#: Any run of strings and other characters, then a number that ends where JSON lets it end.
+_NUMBER = (
+    r'(?s)\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-])*+)'
+    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?![0-9A-Za-z.+-])"
+)
 
 
 def decode_value(value: Column) -> Column:
     """The five wire fields of a message value as a struct of strings.
 
-    JSON numbers become their text; missing keys and JSON nulls give null; a value
-    that is null, invalid or not an object gives a null struct.
+    JSON numbers become their text as written; missing keys and JSON nulls give null; a
+    value that is null, invalid or not an object gives a null struct.
 
-    Spark's parser stops after the first JSON value of a text.  As the only element of
-    an array, a value followed by other text is invalid, or gives more than one element.
+    Spark's parser stops after the first JSON value of a text.  Within an array that ends
+    with a known object, a value followed by other text is invalid or gives other elements.
     """
-    found = F.from_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")), _ONE_EVENT, {"allowSingleQuotes": "false"})
+    text = value.cast("string")
+    # The parser would rewrite numbers, so messages that have any get them as strings.
+    text = F.when(text.rlike(r'"\s*:\s*[-0-9]'), F.regexp_replace(text, _NUMBER, '$1"$2"')).otherwise(text)
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"id":"{_END}"}}]'))
+    found = F.from_json(listed, _EVENTS, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     # The array is named once, so that the text is parsed once.
-    return F.get(F.flatten(F.filter(F.array(found), lambda events: F.size(events) == 1)), F.lit(0))
+    whole = F.filter(F.array(found), lambda events: (F.size(events) == 2) & (F.get(events, F.lit(1))["id"] == _END))
+    return F.get(F.flatten(whole), F.lit(0))
 
 
 def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:
@@ -86,6 +98,28 @@ def quarantine_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def invalid_events(messages: DataFrame) -> DataFrame:
+    """Messages that are no event of their own, with the reason: those of
+    :func:`quarantine_messages`, and ``no_id`` and ``no_type``."""
+    reason = F.coalesce("reason", F.when(F.col("id").isNull(), F.lit("no_id")).when(F.col("type").isNull(), F.lit("no_type")))
+    text = F.coalesce("value_text", F.to_json(F.struct(*schemas.WIRE_FIELDS), {"ignoreNullFields": "false"}))
+    judged = parse_with_reason(messages).select("partition", "offset", "timestamp", reason.alias("reason"), text.alias("value_text"))
+    return judged.where(F.col("reason").isNotNull())
+
+
+def clean_events(messages: DataFrame) -> DataFrame:
+    """Each event once, from its first valid message, with the number of its ``copies``.
+
+    A message is valid with an id, a type and an event time.  Ids are compared as text.
+    Later copies count but change nothing else, even if their fields differ.
+    """
+    valid = parse_messages(messages).where("id is not null and type is not null and event_time is not null")
+    fields = F.struct("type", "actor_login", "repo_name", "event_time", F.col("timestamp").alias("first_arrival"))
+    first = valid.groupBy("id").agg(
+        F.min_by(fields, F.struct("timestamp", "partition", "offset")).alias("e"), F.count(F.lit(1)).alias("copies"))
+    return first.select("id", "e.*", "copies")
+
+
 def duplicate_messages(messages: DataFrame) -> DataFrame:
     """Message values delivered more than once, with copy counts and arrival spread.
 

@@ -93,17 +93,18 @@ def backfill(
     return metrics
 
 
-def read_rollups_long(spark: SparkSession, store_root: str) -> DataFrame:
-    """The three stored rollups in one long table: ``table_name, window_start, window_end, name, event_count``."""
-    paths = store_paths(store_root)
-    parts = []
-    for name in ROLLUP_NAMES:
-        _, key = schemas.ROLLUPS[name]
-        df = store.read_rollup(spark, paths[name], name)
-        parts.append(df.select(
-            F.lit(name).alias("table_name"), "window_start", "window_end", F.col(key).alias("name"), "event_count"
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+def rollups_as_one(spark: SparkSession, store_root: str, names: tuple[str, ...]) -> DataFrame:
+    """Stored rollups in one long table: ``table_name, window_start, window_end, name, event_count``."""
+    out = None
+    for name in names:
+        # The third column of every rollup is its key.
+        key = schemas.TABLES[name].fieldNames()[2]
+        df = store.read_rollup(spark, store.join_path(store_root, name), name)
+        part = df.select(F.lit(name).alias("table_name"), "window_start", "window_end", F.col(key).alias("name"), "event_count")
+        out = part if out is None else out.unionByName(part)
     return out
+
+
+def read_rollups_long(spark: SparkSession, store_root: str) -> DataFrame:
+    """The three per-minute rollups in one long table."""
+    return rollups_as_one(spark, store_root, ROLLUP_NAMES)

@@ -105,7 +105,7 @@ def ingest_run(
         # Marks last: a stored mark never covers a poll whose messages are missing.
         marks.write.mode("overwrite").parquet(join_path(mark_store, f"run={run_id}"))
         counts = annotated.agg(
-            F.count_if("emitted").alias("messages"),
+            F.count_if("accepted").alias("messages"),
             F.count_if(F.col("reason").isNotNull()).alias("rejected"),
         ).first().asDict()
     finally:

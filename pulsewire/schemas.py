@@ -70,6 +70,14 @@ ROLLUPS = {
     "actor_minutes": (ACTOR_MINUTES, "actor_login"),
 }
 
+# Hourly tables that take the old rows of each rollup: the same key, without distinct counts,
+# which cannot be added up.
+HOURLY = {
+    "type_minutes": "type_hours",
+    "repo_minutes": "repo_hours",
+    "actor_minutes": "actor_hours",
+}
+
 TABLES = {
     "wire_messages": WIRE_MESSAGES,
     "feed_pages": FEED_PAGES,
@@ -77,4 +85,5 @@ TABLES = {
     "repo_minutes": REPO_MINUTES,
     "actor_minutes": ACTOR_MINUTES,
     "repo_registry": REPO_REGISTRY,
+    **{HOURLY[name]: T.StructType([f for f in schema if f.name != "distinct_repo_count"]) for name, (schema, _) in ROLLUPS.items()},
 }

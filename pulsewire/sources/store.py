@@ -80,6 +80,12 @@ def _mark(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that a stream is to watch, if it is not there yet."""
+    fs, hpath = _located(spark, path)
+    fs.mkdirs(hpath)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder this process created; never call it on caller-given paths."""
     fs, hpath = _located(spark, path)
@@ -122,7 +128,7 @@ def _read_folded(spark: SparkSession, path: str, name: str, keep_partitions: boo
     df = spark.read.parquet(path)
     cols = [F.col(f.name).cast(f.dataType) for f in schema.fields]
     if keep_partitions:
-        cols += [F.col("dt"), F.col("hr")]
+        cols += [F.col(c) for c in PARTITIONS if c in df.columns]
     # An hour whose rows have moved elsewhere keeps one row of nulls.
     return df.select(*cols).where(F.col("window_start").isNotNull())
 
@@ -206,7 +212,7 @@ def fold_totals(spark: SparkSession, path: str, name: str) -> None:
 
 
 def _layout(df: DataFrame) -> tuple[str, ...]:
-    return PARTITIONS if "dt" in df.columns else ("part",)
+    return tuple(c for c in (*PARTITIONS, "part") if c in df.columns)
 
 
 def replace_partitions(spark: SparkSession, root: str, changes: dict[str, DataFrame]) -> None:

@@ -55,13 +55,14 @@ def read_message_stream(
     """The message source as a stream with the fixed wire-message columns.
 
     With ``kafka`` options it subscribes to the topic; otherwise it watches a
-    folder of Parquet files holding landed messages, taking new files in
-    modification-time order.
+    folder of Parquet files holding landed messages, subfolders included, taking new
+    files in modification-time order.
     """
     if kafka is not None:
         df = spark.readStream.format("kafka").options(**kafka).load()
         return df.select(*schemas.WIRE_MESSAGES.fieldNames())
-    reader = spark.readStream.schema(schemas.WIRE_MESSAGES)
+    # Folders that ingestion writes again after a crash may replace files between listing and reading.
+    reader = spark.readStream.schema(schemas.WIRE_MESSAGES).options(recursiveFileLookup="true", ignoreMissingFiles="true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(source)

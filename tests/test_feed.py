@@ -6,6 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from pulsewire import schemas
 from pulsewire.operators import feed, wire
 from pulsewire.plans import ingest
 from pulsewire.sources import tables
@@ -151,3 +152,12 @@ def test_an_event_with_a_repeated_key_does_not_void_its_page(spark):
     body = '[{"id": "5", "id": "6", "type": "PushEvent"}, {"id": "7\\n"}, {"id": "8"}]'
     pages = spark.createDataFrame([("f", 1, 200, body)], "feed string, poll_seq long, status int, body string")
     assert [r["id_num"] for r in feed.explode_pages(pages).orderBy("pos").collect()] == [6, None, 8]
+
+
+def test_a_page_is_one_whole_array_and_numbers_keep_their_text(spark):
+    bodies = ['[{"id":"1"}] junk', '[{"id":"1"}]]', '[{"id":"1"}', '{"id":"1"}', "null", "[]", '[{"id":7.0},{"id":"2","created_at":1.50e2,"type":3,"repo":{"name":4.10}}]']
+    pages = spark.createDataFrame([("f", i, None, 200, body) for i, body in enumerate(bodies)], schemas.FEED_PAGES)
+    assert sorted((r["poll_seq"], r["id_text"], r["id_num"]) for r in feed.explode_feed_pages(pages).collect()) == [(6, "2", 2), (6, "7.0", None)]
+    assert [tuple(r)[3:] for r in feed.flatten_raw_events(pages).collect()] == [("2", "3", "unknown", "4.10", "1.50e2")]
+    assert [r["id"] for r in feed.ingest_messages(feed.annotate(pages)).collect()] == ["2"]
+    assert feed.unreadable_pages(pages).count() == 5

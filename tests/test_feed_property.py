@@ -59,7 +59,6 @@ def brute_ingest(polls):
         for pos, e in enumerate(page):
             n = id_num(e)
             seen = n is not None and mark is not None and n <= mark
-            is_new = mark is None or (n is not None and n > mark)
             if not seen:
                 if not isinstance(e, dict):
                     reason = "not_object"
@@ -77,9 +76,8 @@ def brute_ingest(polls):
                     reason = None
                 if reason:
                     rejects.append((seq, pos, reason))
-            publishable = isinstance(e, dict) and e.get("type") is not None and "created_at" in e
-            if is_new and publishable:
-                out.append((pos, e))
+                else:
+                    out.append((pos, e))
         for i, (pos, e) in enumerate(sorted(out, key=lambda t: -t[0]), start=1):
             emitted.append((seq, i, str(e["id"])))
         ids = [id_num(e) for e in page if id_num(e) is not None]

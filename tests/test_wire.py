@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from pulsewire.operators import wire
 
@@ -39,3 +40,13 @@ def test_only_a_single_json_object_is_decoded(messages):
 def test_every_undated_message_has_its_reason(messages):
     got = wire.parse_with_reason(messages, keep=("offset",)).orderBy("offset").collect()
     assert [r["reason"] for r in got] == [reason for _, _, reason in VALUES]
+
+
+def test_only_one_whole_object_is_a_message_and_numbers_keep_their_text(spark):
+    cases = {
+        '{"id":"1"}': "1", ' {"id":"1"} ': "1", '{"id":1.50,"x":"a: 5, \\"y\\":7"}': "1.50", '{"id":1e3}': "1e3", '{"id":-0.0}': "-0.0",
+        '{"id":"1"}]': None, '{"id":"1"}] junk': None, '{"id":"1"} junk': None, '{"id":"1"},{"id":"2"}': None, '{"id":NaN}': None,
+        '{"id":01}': None, '{"id":1.}': None, "[1]": None, "5": None, "": None,
+    }
+    df = spark.createDataFrame([(text, text.encode()) for text in cases], "text string, value binary")
+    assert {r["text"]: r["id"] for r in df.select("text", wire.decode_value(F.col("value"))["id"].alias("id")).collect()} == cases
