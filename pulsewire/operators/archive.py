@@ -19,7 +19,7 @@ def events_to_archive(pages: DataFrame) -> DataFrame:
     same.  Pages overlap, so most events come many times; the copy fetched first is kept.
     Copies meet within each task before anything is shuffled.
     """
-    events = feed.explode_pages(pages).where(feed.reject_reason(F.col("event")).isNull())
+    events = feed.explode_pages(pages, ("feed", "poll_seq", "fetched_at")).where(feed.reject_reason(F.col("event")).isNull())
     fields = events.select("id_num", "fetched_at", "feed", "poll_seq", "pos", *feed.wire_fields()[1:], F.to_json("event").alias("raw"))
     kept = F.struct("type", "actor_login", "repo_name", parse_event_time(F.col("created_at")).alias("event_time"), F.col("fetched_at").alias("first_fetched_at"), "raw")
     first = fields.groupBy("id_num").agg(F.min_by(kept, F.struct("fetched_at", "feed", "poll_seq", "pos")).alias("e"))

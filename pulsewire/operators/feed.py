@@ -49,8 +49,8 @@ def page_array(body) -> F.Column:
     return F.get(F.transform(whole, lambda v: F.try_variant_get(v, "$[0]", "array<variant>")), F.lit(0))
 
 
-def explode_pages(pages: DataFrame) -> DataFrame:
-    """``(feed, poll_seq, fetched_at, pos, event)`` for every element of every readable page.
+def explode_pages(pages: DataFrame, keep: tuple[str, ...] = ("feed", "poll_seq")) -> DataFrame:
+    """The page's ``keep`` columns, ``pos`` and ``event`` for every element of every readable page.
 
     Position 0 is the newest event.  Unreadable pages (another status, a null or
     truncated body, not an array) and empty arrays give no rows; elements
@@ -59,9 +59,8 @@ def explode_pages(pages: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     spelled = F.when(body.rlike(_WRITTEN_NUMBER), page_array(F.regexp_replace(body, _WRITTEN_NUMBER, '"$1"$2"$3"')))
-    place = ["feed", "poll_seq", "fetched_at"]
-    readable = pages.where(F.col("status") == 200).select(*place, page_array(body).alias("__arr"), spelled.alias("__spelled"))
-    exploded = readable.select(*place, "__spelled", F.posexplode("__arr").alias("pos", "event"))
+    readable = pages.where(F.col("status") == 200).select(*keep, page_array(body).alias("__arr"), spelled.alias("__spelled"))
+    exploded = readable.select(*keep, "__spelled", F.posexplode("__arr").alias("pos", "event"))
     return exploded.withColumn("spelled", F.get("__spelled", F.col("pos"))).drop("__spelled").withColumn("id_num", V.id_number(F.col("event")))
 
 

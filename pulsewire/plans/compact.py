@@ -10,6 +10,7 @@ an interrupted run neither loses nor doubles events.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,24 +54,30 @@ def compact(spark: SparkSession, store_root: str, as_of=None, keep_minutes: floa
     cutoff = _cutoff(spark, store_root, as_of, keep_minutes)
     if cutoff is None:
         return
+    # The tables are independent, so they share the cluster instead of queueing.
+    with ThreadPoolExecutor(len(ROLLUP_NAMES)) as pool:
+        for done in [pool.submit(_move, spark, store_root, name, cutoff) for name in ROLLUP_NAMES]:
+            done.result()
+
+
+def _move(spark: SparkSession, store_root: str, name: str, cutoff: _dt.datetime) -> None:
+    """Move one table's rows before ``cutoff`` into its hourly table."""
+    path, hours = store.join_path(store_root, name), schemas.HOURLY[name]
+    store.fold_totals(spark, path, name)
     before = (F.col("dt") < F.lit(cutoff.date())) | ((F.col("dt") == F.lit(cutoff.date())) & (F.col("hr") < cutoff.hour))
-    for name in ROLLUP_NAMES:
-        path, hours = store.join_path(store_root, name), schemas.HOURLY[name]
-        store.fold_totals(spark, path, name)
-        key = schemas.ROLLUPS[name][1]
-        columns = [*schemas.TABLES[hours].fieldNames(), "dt"]
-        old = store.read_rollup(spark, path, name, keep_partitions=True).where(before)
-        emptied = old.select(*store.PARTITIONS).distinct()
-        if emptied.isEmpty():
-            continue
-        # Other hours of the same days stay, and late rows add to hours that have moved before.
-        held = store.read_rollup(spark, store.join_path(store_root, hours), hours, keep_partitions=True)
-        held = held.join(emptied.select("dt").distinct(), "dt", "left_semi")
-        nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.TABLES[name]]
-        store.replace_partitions(spark, store_root, {
-            hours: hourly(old.select(*columns).unionByName(held.select(*columns)), key).select(*columns),
-            name: emptied.select(*nothing, *store.PARTITIONS),
-        })
+    old = store.read_rollup(spark, path, name, keep_partitions=True).where(before)
+    emptied = old.select(*store.PARTITIONS).distinct()
+    if emptied.isEmpty():
+        return
+    columns = [*schemas.TABLES[hours].fieldNames(), "dt"]
+    # Other hours of the same days stay, and late rows add to hours that have moved before.
+    held = store.read_rollup(spark, store.join_path(store_root, hours), hours, keep_partitions=True)
+    held = held.join(emptied.select("dt").distinct(), "dt", "left_semi")
+    nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.TABLES[name]]
+    store.replace_partitions(spark, store_root, {
+        hours: hourly(old.select(*columns).unionByName(held.select(*columns)), schemas.ROLLUPS[name][1]).select(*columns),
+        name: emptied.select(*nothing, *store.PARTITIONS),
+    })
 
 
 def read_all(spark: SparkSession, store_root: str) -> DataFrame:

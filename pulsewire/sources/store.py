@@ -49,6 +49,8 @@ CHANGES = "_changes"
 
 _WRITTEN_AT = T.StructField("written_at", T.LongType())
 _finishing = threading.Lock()
+#: Replacements that this process is carrying out.
+_under_way: set[str] = set()
 
 
 def join_path(root: str, *parts: str) -> str:
@@ -223,13 +225,18 @@ def replace_partitions(spark: SparkSession, root: str, changes: dict[str, DataFr
     After an interruption, :func:`finish_changes` completes what had been written, and
     otherwise nothing has happened.
     """
-    aside = scratch_path(join_path(root, CHANGES), f"at-{time.time_ns() // 1000}")
-    for table, rows in changes.items():
-        by = _layout(rows)
-        balanced(rows, *by).write.partitionBy(*by).parquet(join_path(aside, table))
-    _mark(spark, join_path(aside, "_ready"))
-    _carry_out(spark, root, aside)
-    remove_own(spark, aside)
+    name = f"at-{time.time_ns() // 1000}-{uuid.uuid4().hex[:12]}"
+    aside = join_path(root, CHANGES, name)
+    _under_way.add(name)
+    try:
+        for table, rows in changes.items():
+            by = _layout(rows)
+            balanced(rows, *by).write.partitionBy(*by).parquet(join_path(aside, table))
+        _mark(spark, join_path(aside, "_ready"))
+        _carry_out(spark, root, aside)
+        remove_own(spark, aside)
+    finally:
+        _under_way.discard(name)
 
 
 def _carry_out(spark: SparkSession, root: str, aside: str) -> None:
@@ -245,7 +252,7 @@ def _carry_out(spark: SparkSession, root: str, aside: str) -> None:
 def finish_changes(spark: SparkSession, root: str) -> None:
     """Carry out replacements under ``root`` that an earlier process wrote but did not complete."""
     with _finishing:
-        for name in _names(spark, join_path(root, CHANGES)):
+        for name in sorted(set(_names(spark, join_path(root, CHANGES))) - _under_way):
             state = _names(spark, join_path(root, CHANGES, name))
             if "_ready" in state and "_done" not in state:
                 log.info("completing the interrupted change %s", name)

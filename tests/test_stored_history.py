@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,19 +59,14 @@ def test_interrupted_compaction_neither_loses_nor_doubles_events(spark, scratch,
     def content():
         return sorted(((r["table_name"], (r["window_start"].replace(tzinfo=UTC) - START) // MINUTE, r["name"], r["event_count"]) for r in compact.read_all(spark, scratch).collect()), key=str)
 
-    carry_out, calls = store._carry_out, []
+    carry_out = store._carry_out
 
     def stop_halfway(spark, root, aside):
-        calls.append(aside)
-        if len(calls) == 2:
-            # The hourly rows are in place, the minutes not yet emptied.
-            names = store._names
-            with monkeypatch.context() as partly:
-                partly.setattr(store, "_names", lambda s, path: [n for n in names(s, path) if not n.endswith("_minutes")])
-                partly.setattr(store, "_mark", lambda *_: None)
-                carry_out(spark, root, aside)
-            raise OSError("stopped")
-        carry_out(spark, root, aside)
+        if not os.path.isdir(f"{aside}/repo_hours"):
+            return carry_out(spark, root, aside)
+        # The hourly rows are in place, the minutes not yet emptied.
+        spark.read.parquet(f"{aside}/repo_hours").write.partitionBy("dt").parquet(f"{root}/repo_hours")
+        raise OSError("stopped")
 
     with monkeypatch.context() as patched:
         patched.setattr(store, "_carry_out", stop_halfway)
