@@ -68,6 +68,9 @@ _LETTER_SETS = [
 _SET_OF = {c: s for s in _LETTER_SETS for c in s}
 _LOW_OCTETS, _EDGE_OCTETS = [str(n) for n in range(1, 255)], ["0", "255"]
 
+#: Symbols of a value that are permuted together.
+BLOCK_SYMBOLS = 512
+
 
 class Permutation:
     """A keyed permutation of ``0 .. size - 1`` without fixed points (for sizes above 1)."""
@@ -106,7 +109,13 @@ class Permutation:
 
 
 def _redraw(key: bytes, label: str, symbols: list[str], sets: list) -> list[str]:
-    """Other symbols from the same sets, by a permutation of all their combinations."""
+    """Other symbols from the same sets, by a permutation of all their combinations.
+
+    Long values are permuted in blocks, which keeps different values different as well.
+    """
+    if len(sets) > BLOCK_SYMBOLS:
+        parts = range(0, len(sets), BLOCK_SYMBOLS)
+        return [c for i in parts for c in _redraw(key, f"{label} at {i}", symbols[i : i + BLOCK_SYMBOLS], sets[i : i + BLOCK_SYMBOLS])]
     size = value = 0
     if sets:
         size = 1

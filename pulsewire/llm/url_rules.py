@@ -125,10 +125,13 @@ def split_url(url: Column) -> tuple[Column, Column]:
     return F.when(found, host).otherwise(""), F.when(found, path).otherwise("")
 
 
-def candidate_keys(host: Column, path: Column, lengths: Sequence[int]) -> Column:
-    """Every rule that could fit: the host or a parent domain, with each start of the path, longest first."""
+def candidate_keys(host: Column, path: Column, lengths: Sequence[int], depth: int) -> Column:
+    """Every rule that could fit: the host or a parent domain, with each start of the path, longest first.
+
+    Only domains of at most ``depth`` labels count, as many as the rules have.
+    """
     labels = F.split(host, r"\.", -1)
-    parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    parents = F.transform(F.sequence(F.greatest(F.lit(1), F.size(labels) - depth + 1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     starts = F.filter(F.array(*(F.lit(n) for n in sorted(lengths, reverse=True))), lambda n: n <= F.length(path))
     keys = F.flatten(F.transform(parents, lambda p: F.transform(starts, lambda n: F.concat(p, F.substring(path, F.lit(1), n)))))
     return F.array_sort(keys, lambda a, b: F.length(b) - F.length(a))
@@ -143,10 +146,11 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], default: str = ALLOW, id
     results; other columns are left out.
     """
     lengths = sorted({len(rule) - rule.index("/") for rule in rules}) or [1]
+    depth = max((rule[: rule.index("/")].count(".") + 1 for rule in rules), default=1)
     source = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("__url"))
     host, path = split_url(F.col("__url"))
     parsed = source.select("id", host.alias("host"), path.alias("path"))
-    keyed = parsed.withColumn("keys", candidate_keys(F.col("host"), F.col("path"), lengths))
+    keyed = parsed.withColumn("keys", candidate_keys(F.col("host"), F.col("path"), lengths, depth))
     every = keyed.select(F.explode("keys").alias("key")).distinct()
     listed = pages.sparkSession.createDataFrame(sorted(rules.items()), "rule string, verdict string")
     hashed = listed.select(*(h.alias(n) for h, n in zip(_hashes(F.col("rule")), ("first", "second"), strict=True)), "verdict").collect()
