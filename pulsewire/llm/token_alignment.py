@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from pulsewire.llm.tables import read, sized, written
 REMEMBERED = 500_000
 WINDOW_TOKENS = 64
 
-Alignment = tuple[str, np.ndarray]
+Alignment = tuple[str, list[int]]
 
 
 @lru_cache(maxsize=1)
@@ -46,24 +47,34 @@ def _tokenizers(ranks: str, pieces: str):
     return left, lambda text: np.array(right.encode(text), np.int64), left_bytes, right_bytes
 
 
-def align_window(left: list[int], right: list[int], left_size: np.ndarray, right_size: np.ndarray) -> Alignment:
+def align_window(left: list[int], right: list[int], left_size: list[int], right_size: list[int]) -> Alignment:
     """Groups such as ``a1,a2|b1;a3|b2`` and the links (left id times right vocabulary, plus right id)."""
+    vocabulary = len(right_size)
+    if len(left) == len(right) == 1:
+        return f"{left[0]}|{right[0]}", [left[0] * vocabulary + right[0]]
+    left_text, right_text = [*map(str, left)], [*map(str, right)]
     groups, links = [], []
     i = j = first_i = first_j = 0
-    left_end, right_end = int(left_size[left[0]]), int(right_size[right[0]])
+    # How far the current left token reaches beyond the end of the current right one.
+    ahead = left_size[left[0]] - right_size[right[0]]
     while True:
-        links.append(left[i] * len(right_size) + right[j])
-        step_left, step_right = left_end <= right_end, right_end <= left_end
-        i, j = i + step_left, j + step_right
-        if step_left and step_right:
-            groups.append(f"{','.join(map(str, left[first_i:i]))}|{','.join(map(str, right[first_j:j]))}")
+        links.append(left[i] * vocabulary + right[j])
+        if ahead <= 0:
+            i += 1
+        if ahead >= 0:
+            j += 1
+        if ahead == 0:
+            one = left_text[first_i] if i - first_i == 1 else ",".join(left_text[first_i:i])
+            other = right_text[first_j] if j - first_j == 1 else ",".join(right_text[first_j:j])
+            groups.append(f"{one}|{other}")
             first_i, first_j = i, j
             if i == len(left):
-                return ";".join(groups), np.array(links, np.int64)
-        if step_left:
-            left_end += int(left_size[left[i]])
-        if step_right:
-            right_end += int(right_size[right[j]])
+                return ";".join(groups), links
+            ahead = left_size[left[i]] - right_size[right[j]]
+        elif ahead < 0:
+            ahead += left_size[left[i]]
+        else:
+            ahead -= right_size[right[j]]
 
 
 def _span_hashes(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -83,7 +94,8 @@ class Aligner:
 
     def __init__(self, ranks: str, pieces: str):
         self.left, self.right, self.left_bytes, self.right_bytes = _tokenizers(ranks, pieces)
-        self.sizes = [np.array([len(token) for token in side], np.int64) for side in (self.left_bytes, self.right_bytes)]
+        self.lengths = [[len(token) for token in side] for side in (self.left_bytes, self.right_bytes)]
+        self.sizes = [np.array(side, np.int64) for side in self.lengths]
         self.spaced = [np.array([token[:1] == b" " for token in side]) for side in (self.left_bytes, self.right_bytes)]
         self.known: dict[tuple[bytes, bytes], Alignment] = {}
 
@@ -93,14 +105,14 @@ class Aligner:
             return None
         spaced = " " + text
         left, right, raw = self.left(spaced), self.right(text), spaced.encode()
-        same = all(b"".join([side[i] for i in ids.tolist()]) == raw for side, ids in ((self.left_bytes, left), (self.right_bytes, right)))
+        same = all(b"".join(map(side.__getitem__, ids.tolist())) == raw for side, ids in ((self.left_bytes, left), (self.right_bytes, right)))
         return (left.astype(np.int64), right) if same else None
 
     def _window(self, left: np.ndarray, right: np.ndarray) -> Alignment:
         key = (left.tobytes(), right.tobytes())
         found = self.known.get(key)
         if found is None:
-            found = align_window(left.tolist(), right.tolist(), *self.sizes)
+            found = align_window(left.tolist(), right.tolist(), *self.lengths)
             if len(left) + len(right) <= WINDOW_TOKENS:
                 if len(self.known) >= REMEMBERED:
                     self.known.clear()
@@ -127,11 +139,13 @@ class Aligner:
         windows = [np.flatnonzero(anchor[start]) for start in starts]
         hashes = _span_hashes(ids[0], windows[0]) * np.uint64(0x9E3779B97F4A7C15) + _span_hashes(ids[1], windows[1])
         _, example, number = np.unique(hashes, return_index=True, return_inverse=True)
-        bounds = [np.append(window, len(own)) for window, own in zip(windows, ids, strict=True)]
-        found = [self._window(*(own[bound[i] : bound[i + 1]] for own, bound in zip(ids, bounds, strict=True))) for i in example.tolist()]
+        (left, right), cuts = ids, []
+        for window, own in zip(windows, ids, strict=True):
+            cuts += [window[example].tolist(), np.append(window, len(own))[example + 1].tolist()]
+        found = [self._window(left[a:b], right[c:d]) for a, b, c, d in zip(*cuts, strict=True)]
         spelled = np.array([text for text, _ in found], object)[number]
         held = np.array([len(links) for _, links in found])
-        begin, links = (np.cumsum(held) - held)[number], np.concatenate([links for _, links in found])
+        begin, links = (np.cumsum(held) - held)[number], np.fromiter(chain.from_iterable(links for _, links in found), np.int64)
         grouped = np.concatenate([[0], np.cumsum(ending[1][ends[0]])])
         at_left = at_window = 0
         for pair in both:
