@@ -255,18 +255,31 @@ def test_toxic_examples_are_recognised(spark, docs, nothing):
     index = toxicity.learn(table, table.where("doc_id < 300").select("doc_id", "toxic"))
     found = {r["doc_id"]: r for r in toxicity.score_toxicity(table, index).collect()}
     assert all((found[i]["score"] >= 0.5) == bool(y) for i, _, y in rows if i >= 300)
-    column = toxicity.pa.array([t for _, t, _ in rows[300:340]])
-    for _, gram, weight in index.vectors(column):  # all blocks scored, without bounds
-        every = []
-        for begin, grams, values in index.matrix:
-            query = np.zeros(len(index.idf))
-            query[gram] = weight
-            every += np.add.reduceat(query[grams] * values, begin).tolist()
-        assert np.allclose(index.nearest(gram, weight, 15)[1], sorted((c for c in every if c > 0), reverse=True)[:15])
     assert all(0 <= r["score"] <= 1 for r in toxicity.score_toxicity(docs, index).collect())
     assert toxicity.score_toxicity(nothing, index).count() == 0 and toxicity.learn(table, table.limit(0)) is None
 
 
+def test_nearest_examples_equal_a_full_comparison():
+    rng = np.random.default_rng(5)
+
+    def vector(some):
+        terms = np.sort(rng.choice(40, rng.integers(1, some), replace=False))
+        weights = rng.integers(1, 4, len(terms)).astype(float)
+        return terms, weights / np.sqrt((weights**2).sum())
+
+    for size in (0, 1, 64, 700):
+        examples = sorted((vector(6) for _ in range(size)), key=lambda v: v[0][v[1].argmax()])
+        index, dense = toxicity.BlockIndex(examples, 40), np.zeros((size, 40))
+        for i, (terms, weights) in enumerate(examples):
+            dense[i, terms] = weights
+        for _ in range(100):
+            terms, weights = vector(9)
+            cosines = (dense[:, terms] @ weights).round(12)
+            want = [i for i in np.lexsort((np.arange(size), -cosines)) if cosines[i] > 0][:15]
+            found, near = index.nearest(terms, weights, 15)
+            assert found.tolist() == want and np.allclose(near, cosines[want])
+
+
 def test_copies_of_rare_toxic_examples_are_recognised(spark):
     # Made-up texts: no wording is shared by the toxic ones.
     rows = [(i, sentence(i + 900, 40), int(i % 4 == 0)) for i in range(40)]
