@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pulsewire import config
 from pulsewire.functions.times import floor_time, to_utc_datetime, utc_date, utc_literal
 from pulsewire.operators import archive as archive_ops
-from pulsewire.operators import dashboard, feed, merge, reconcile, rollups, wire
+from pulsewire.operators import dashboard, feed, insights, merge, reconcile, rollups, wire
 from pulsewire.plans import archive, compact, ingest, jobs
 from pulsewire.plans import backfill as backfill_plan
 from pulsewire.sources import store, tables
@@ -370,6 +370,16 @@ def contributor_retention(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.contributor_retention(_parsed(spark, folder))
 
 
+def repo_bus_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """Per repository, how few people made half of its code activity."""
+    return insights.repo_bus_factor(wire.clean_events(tables.wire_messages(spark, folder)))
+
+
+def activity_anomalies(spark: SparkSession, folder: str, hours: int = 24, deviations: int = 3, least: int = 10) -> DataFrame:
+    """Hours in which an event type, repository or actor is far busier or quieter than in the day before."""
+    return insights.activity_anomalies(wire.clean_events(tables.wire_messages(spark, folder)), hours, deviations, least)
+
+
 def registry_backfill_conflicts(spark: SparkSession, folder: str, threshold=config.WATERMARK) -> DataFrame:
     """Registered repositories whose stamp is later than their earliest event by more than a threshold."""
     return reconcile.registry_backfill_conflicts(_parsed(spark, folder), tables.repo_registry(spark, folder), threshold)
@@ -391,6 +401,17 @@ def repo_daily_report(spark: SparkSession, folder: str, work: str | None = None)
     return archive_ops.repo_daily_report(raw_event_archive(spark, folder, work))
 
 
+def commit_log(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """The table of all pushed commits, each once, written from archived payloads."""
+    commits = archive_ops.commit_log(raw_event_archive(spark, folder, work))
+    return store.materialize(commits, store.join_path(work_dir(spark, "commits", work), "commits"))
+
+
+def ticket_timelines(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Issues and pull requests from opening to first answer and closing, from archived payloads."""
+    return archive_ops.ticket_timelines(raw_event_archive(spark, folder, work))
+
+
 def explode_feed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """One row per element of every readable feed page."""
     return feed.explode_feed_pages(tables.feed_pages(spark, folder))
