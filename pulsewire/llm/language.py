@@ -168,15 +168,19 @@ def train(texts: list[str], languages: list[str], epochs: int = 6, seed: int = 7
 def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel | None:
     """Train on at most ``per_language`` fragments of labelled texts of each language.
 
-    Texts are chosen by hash; a fragment starts anywhere in its text.  Rows without a text
-    or language are left out; without any other rows there is no model.
+    Distinct texts are counted and chosen by hash, so copies take no other text's place; a
+    fragment starts anywhere in its text.  Rows without a text or language are left out; without
+    any other rows there is no model.
     """
     usable = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null and text rlike '\\\\p{L}'")
     order = F.xxhash64("text")
+    distinct = usable.select("lang", order.alias("order")).distinct().checkpoint()
+    counts = distinct.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    # At most ``per_language`` rows of each language.
+    chosen = sample_per_group(distinct, "lang", counts, per_language).select("lang", "order").checkpoint()
     start = F.pmod(order, F.greatest(F.length("text") - FRAGMENT_CHARS, F.lit(0)) + 1).cast("int") + 1
     pieces = usable.select("lang", order.alias("order"), F.substr("text", start, F.lit(FRAGMENT_CHARS)).alias("text"))
-    counts = labelled.groupBy(F.col(lang_col).alias("lang")).agg(F.count(F.lit(1)).alias("n"))
-    rows = sample_per_group(pieces, "lang", counts, per_language).select("text", "lang").collect()
+    rows = pieces.join(F.broadcast(chosen), ["lang", "order"]).groupBy("lang", "order").agg(F.min("text").alias("text")).collect()
     rows = sorted((r["lang"], r["text"]) for r in rows)
     return train([t for _, t in rows], [lang for lang, _ in rows]) if rows else None
 

@@ -180,6 +180,13 @@ def test_archives_round_trip_in_small_ranges(spark, scratch):
             assert (row["record_type"], row["refers_to"], row["payload"]) == (("revisit", "6", None) if later else ("response", None, raw))
 
 
+def test_many_copies_do_not_cost_a_language(spark):
+    # Made-up texts: one language has many rows but only two texts.
+    rows = [(sentence(i % 2 + 5000, 30), "fr") for i in range(4000)] + [(sentence(i, 30).upper(), "en") for i in range(400)]
+    model = language.learn(spark.createDataFrame(rows, "text string, lang string"), per_language=20)
+    assert model.languages == ["en", "fr"]
+
+
 def test_languages_are_learned_from_labels(spark, docs, nothing):
     words = {"en": "the of and that with".split(), "fr": "été une leçon où être".split()}
     rng = np.random.default_rng(5)
