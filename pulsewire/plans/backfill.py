@@ -38,12 +38,17 @@ def import_tables(spark: SparkSession, tables: dict[str, DataFrame], store_root:
     registry by a hash of the name.  Used to start a store from an existing export.
     """
     paths = store_paths(store_root)
-    for name, df in tables.items():
+
+    def load(name: str, df: DataFrame) -> None:
         if name == "repo_registry":
             store.write_registry(df, paths[name])
         else:
             store.write_rollup(df.select(*schemas.TABLES[name].fieldNames()), paths[name])
 
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        for loaded in [pool.submit(load, name, df) for name, df in tables.items()]:
+            loaded.result()
+
 
 def compute_updates(parsed: DataFrame, window=config.WINDOW) -> dict[str, DataFrame]:
     """The three rollups and the first-seen rows from one parsed input."""

@@ -17,7 +17,9 @@ import datetime as _dt
 import logging
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ log = logging.getLogger(__name__)
 
 #: Seconds between two recounts of a job that keeps running.
 RECOUNT_SECONDS = 3600
+#: Bytes of message files that a micro-batch of the rollups takes at most, roughly.
+MESSAGE_BYTES = 256 << 20
 
 
 def _utc_now() -> _dt.datetime:
@@ -65,25 +69,38 @@ def recount(
     windows that a running stream still counts.  Names seen only in late messages are
     registered.  Returns the corrected rows per table and the number of new repositories.
     """
-    parsed = wire.parse_messages(messages, keep=()).where(F.col("event_time").isNotNull())
+    columns = ("event_time", "type", "repo_name", "actor_login")
+    parsed = wire.parse_messages(messages, keep=()).where(F.col("event_time").isNotNull()).select(*columns)
     bounds = F.lit(True)
     if since is not None:
         bounds = bounds & (F.col("window_start") >= utc_literal(since))
     if until is not None:
         bounds = bounds & (F.col("window_start") < utc_literal(until))
     counted = {"type_minutes": rollups.rollup_by_event_type, "repo_minutes": rollups.rollup_by_repo, "actor_minutes": rollups.rollup_by_actor}
-    out = {}
-    for name, count in counted.items():
+
+    def correct(name: str) -> int:
         path, (_, key) = store.join_path(store_root, name), schemas.ROLLUPS[name]
         aside = store.scratch_path(staging_root, f"{name}-recount")
         stored = store.read_rollup(spark, path, name).where(bounds)
-        wrong = store.materialize(_differing(count(parsed).where(bounds), stored, key), aside)
-        out[name] = wrong.count()
-        if out[name]:
+        wrong = store.materialize(_differing(counted[name](parsed).where(bounds), stored, key), aside)
+        differing = wrong.count()
+        if differing:
             store.append_totals(path, name, wrong)
         store.remove_own(spark, aside)
-    out["repo_registry"] = store.register_into(
-        spark, store.join_path(store_root, "repo_registry"), parsed.select("repo_name"), utc_literal(clock()), staging_root, recent=True)
+        return differing
+
+    # The messages are read and decoded once for all four tables, which are corrected side by side.
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parsed.count()
+        with ThreadPoolExecutor(max_workers=len(counted) + 1) as pool:
+            corrected = {name: pool.submit(correct, name) for name in counted}
+            corrected["repo_registry"] = pool.submit(
+                store.register_into, spark, store.join_path(store_root, "repo_registry"), parsed.select("repo_name"),
+                utc_literal(clock()), staging_root, recent=True)
+            out = {name: done.result() for name, done in corrected.items()}
+    finally:
+        parsed.unpersist()
     log.info("recount: %s", out)
     return out
 
@@ -104,6 +121,7 @@ def run_live(
     store_root: str,
     once: bool = False,
     max_files_per_trigger: int | None = None,
+    max_message_bytes: int = MESSAGE_BYTES,
     recount_seconds: float = RECOUNT_SECONDS,
     clock: Callable[[], _dt.datetime] = _utc_now,
     **settings,
@@ -112,7 +130,10 @@ def run_live(
 
     Runs until one of its queries stops, then stops the others.  With ``once`` it takes in
     what has landed, recounts all windows and returns.  Everything that a restart needs lies
-    under ``store_root``; start again with the same folders to go on.  ``settings`` go to
+    under ``store_root``; start again with the same folders to go on.
+    ``max_files_per_trigger`` bounds the page files of an ingestion run.  A run writes any
+    number of message files, so the rollups take messages by ``max_message_bytes``; parts
+    of one run counted apart would also make each other late.  ``settings`` go to
     :func:`pulsewire.streaming.rollups.start_rollup_query`.
     """
     feed_root, staging = store.join_path(store_root, "_feed"), store.join_path(store_root, "_staging")
@@ -124,7 +145,7 @@ def run_live(
         rollup_stream.drain([ingesting])
     folder = store.join_path(feed_root, "messages")
     store.make_folder(spark, folder)
-    messages = rollup_stream.read_message_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
+    messages = rollup_stream.read_message_stream(spark, folder, max_bytes_per_trigger=max_message_bytes)
     queries = rollup_stream.start_activity_rollups(
         spark, messages, store_root=store_root, checkpoint_root=checkpoints, staging_root=staging, clock=clock, trigger=trigger, **settings)
 

@@ -51,12 +51,14 @@ def read_message_stream(
     *,
     kafka: dict | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """The message source as a stream with the fixed wire-message columns.
 
     With ``kafka`` options it subscribes to the topic; otherwise it watches a
     folder of Parquet files holding landed messages, subfolders included, taking new
-    files in modification-time order.
+    files in modification-time order.  A micro-batch can be bounded by files or by
+    bytes, not by both; bytes suit folders whose files differ in number and size.
     """
     if kafka is not None:
         df = spark.readStream.format("kafka").options(**kafka).load()
@@ -65,6 +67,8 @@ def read_message_stream(
     reader = spark.readStream.schema(schemas.WIRE_MESSAGES).options(recursiveFileLookup="true", ignoreMissingFiles="true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     return reader.parquet(source)
 
 

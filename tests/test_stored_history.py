@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 import os
 
@@ -131,3 +132,20 @@ def test_live_job_equals_a_batch_count_after_restarts_and_late_events(spark, scr
     assert set(registry) == {"old", "r", "late"} and registry["old"] < registry["late"]
     again = live.recount(spark, messages, store_root=root, staging_root=f"{root}/_staging")
     assert set(again.values()) == {0}
+
+
+def test_live_job_counts_the_files_of_one_ingestion_run_together(spark, scratch):
+    watched, root = f"{scratch}/pages", f"{scratch}/store"
+    polls = [[event(2 * i + 1, i, repo={"name": f"r{i}"}), event(2 * i, i)] for i in range(1, 13)]
+    pages_of(spark, polls).coalesce(1).write.parquet(watched)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # keeps the files of a run apart, as a large run does
+    try:
+        live.run_live(spark, watched, store_root=root, once=True, max_files_per_trigger=1, state_partitions=2)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    files = glob.glob(f"{root}/_feed/messages/run=*/part-*")
+    assert len(files) > 3
+    for name in ("type_minutes", "repo_minutes", "actor_minutes"):
+        # One micro-batch of messages, and at most one that only closes windows.
+        assert len(glob.glob(f"{root}/_checkpoints/{name}/commits/[0-9]*")) <= 2
