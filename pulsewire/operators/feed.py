@@ -57,13 +57,38 @@ def explode_pages(pages: DataFrame, keep: tuple[str, ...] = ("feed", "poll_seq")
     repeated in a page give separate rows.  ``spelled`` is the event with its numbers
     as text, where text would otherwise lose how they were written, and else null.
     """
+    readable = pages.where(F.col("status") == 200).select(*keep, page_array(F.col("body")).alias("__arr"), _spelled_array().alias("__spelled"))
+    return _with_spelling(readable.select(*keep, "__spelled", F.posexplode("__arr").alias("pos", "event")))
+
+
+def _spelled_array() -> F.Column:
     body = F.col("body")
-    spelled = F.when(body.rlike(_WRITTEN_NUMBER), page_array(F.regexp_replace(body, _WRITTEN_NUMBER, '"$1"$2"$3"')))
-    readable = pages.where(F.col("status") == 200).select(*keep, page_array(body).alias("__arr"), spelled.alias("__spelled"))
-    exploded = readable.select(*keep, "__spelled", F.posexplode("__arr").alias("pos", "event"))
+    return F.when(body.rlike(_WRITTEN_NUMBER), page_array(F.regexp_replace(body, _WRITTEN_NUMBER, '"$1"$2"$3"')))
+
+
+def _with_spelling(exploded: DataFrame) -> DataFrame:
     return exploded.withColumn("spelled", F.get("__spelled", F.col("pos"))).drop("__spelled").withColumn("id_num", V.id_number(F.col("event")))
 
 
+def read_pages(pages: DataFrame) -> DataFrame:
+    """All that ingestion needs of the pages, from one parse of each body.
+
+    One row per element of a readable page, as :func:`element_fields` gives it, and one row
+    without ``pos`` for every other page.  ``unreadable`` says why a page could not be read.
+    """
+    keep = ("feed", "poll_seq", "fetched_at", "status")
+    # A page without a status is judged by its body, but its elements are not taken.
+    body = F.when(F.coalesce(F.col("status") == 200, F.lit(True)), F.col("body"))
+    parsed = pages.select(
+        *keep, F.col("body").isNull().alias("__empty"), page_array(body).alias("__arr"),
+        F.when(F.col("status") == 200, _spelled_array()).alias("__spelled"))
+    reason = _unreadable_reason(F.col("__empty"), F.col("__arr"))
+    exploded = parsed.select(
+        *keep, reason.alias("unreadable"), "__spelled",
+        F.posexplode_outer(F.when(F.col("status") == 200, F.col("__arr"))).alias("pos", "event"))
+    return element_fields(_with_spelling(exploded), keep=("fetched_at", "status", "unreadable"))
+
+
 def explode_feed_pages(pages: DataFrame) -> DataFrame:
     """Elements of readable pages with position, id text, numeric id and raw JSON text."""
     return explode_pages(pages).select(
@@ -124,7 +149,7 @@ def reject_reason(event) -> F.Column:
     )
 
 
-def element_fields(elements: DataFrame) -> DataFrame:
+def element_fields(elements: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Everything later steps need from each raw event, taken before any shuffle.
 
     The raw event body (often kilobytes of payload) is reduced to the reject
@@ -137,6 +162,7 @@ def element_fields(elements: DataFrame) -> DataFrame:
         "feed",
         "poll_seq",
         "pos",
+        *keep,
         "id_num",
         pre_reason.alias("__reason"),
         *wire_fields(),
@@ -172,7 +198,12 @@ def annotate(pages: DataFrame, seed: DataFrame | None = None, block_polls: int =
 
 def annotate_with(elements: DataFrame, marks: DataFrame) -> DataFrame:
     """:func:`annotate` for elements whose page marks are already computed."""
-    joined = element_fields(elements).join(marks.select("feed", "poll_seq", "mark_before"), ["feed", "poll_seq"], "left")
+    return judge(element_fields(elements), marks)
+
+
+def judge(fields: DataFrame, marks: DataFrame) -> DataFrame:
+    """The fate of elements, given their :func:`element_fields` and the marks of their pages."""
+    joined = fields.join(marks.select("feed", "poll_seq", "mark_before"), ["feed", "poll_seq"], "left")
     seen = F.coalesce(F.col("id_num").isNotNull() & F.col("mark_before").isNotNull() & (F.col("id_num") <= F.col("mark_before")), F.lit(False))
     is_new = F.col("id_num").isNotNull() & (F.col("mark_before").isNull() | (F.col("id_num") > F.col("mark_before")))
     return (
@@ -248,14 +279,17 @@ def rejected_events(annotated: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_pages(pages: DataFrame) -> DataFrame:
-    """Pages that yield no events because they could not be read, with the reason."""
-    arr = page_array(F.col("body"))
-    reason = (
+def _unreadable_reason(empty: F.Column, array: F.Column) -> F.Column:
+    return (
         F.when(F.col("status") != 200, F.concat(F.lit("status_"), F.col("status").cast("string")))
-        .when(F.col("body").isNull(), F.lit("null_body"))
-        .when(arr.isNull(), F.lit("not_json_array"))
+        .when(empty, F.lit("null_body"))
+        .when(array.isNull(), F.lit("not_json_array"))
     )
+
+
+def unreadable_pages(pages: DataFrame) -> DataFrame:
+    """Pages that yield no events because they could not be read, with the reason."""
+    reason = _unreadable_reason(F.col("body").isNull(), page_array(F.col("body")))
     return pages.select("feed", "poll_seq", "fetched_at", "status", reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )

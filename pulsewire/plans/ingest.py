@@ -91,25 +91,29 @@ def ingest_run(
     """
     mark_store = join_path(out_root, "marks")
     seed = load_seed(spark, mark_store, pages, run_id)
-    annotated = feed_ops.annotate(pages, seed, block_polls).persist(StorageLevel.MEMORY_AND_DISK)
+    # Bodies are by far the largest part of the input: they are parsed once, for every output.
+    read = feed_ops.read_pages(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    elements = read.where(F.col("pos").isNotNull())
+    marks = feed_ops.page_marks(pages, elements, seed, block_polls).select(*MARK_COLUMNS, "mark_before").persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        marks.count()  # from here on the size of this short table is known, and joins can use it
+        annotated = feed_ops.judge(elements, marks)
         messages = feed_ops.ingest_messages(annotated)
         publish(messages, folder=join_path(out_root, "messages"), run_id=run_id, kafka=kafka)
         feed_ops.rejected_events(annotated).write.mode("overwrite").parquet(
             join_path(out_root, "quarantine_events", f"run={run_id}")
         )
-        feed_ops.unreadable_pages(pages).write.mode("overwrite").parquet(
-            join_path(out_root, "quarantine_pages", f"run={run_id}")
-        )
-        marks = feed_ops.page_marks(pages, annotated, seed, block_polls).select(*MARK_COLUMNS)
+        unreadable = read.where(F.col("unreadable").isNotNull()).select("feed", "poll_seq", "fetched_at", "status", F.col("unreadable").alias("reason"))
+        unreadable.write.mode("overwrite").parquet(join_path(out_root, "quarantine_pages", f"run={run_id}"))
         # Marks last: a stored mark never covers a poll whose messages are missing.
-        marks.write.mode("overwrite").parquet(join_path(mark_store, f"run={run_id}"))
+        marks.select(*MARK_COLUMNS).write.mode("overwrite").parquet(join_path(mark_store, f"run={run_id}"))
         counts = annotated.agg(
             F.count_if("accepted").alias("messages"),
             F.count_if(F.col("reason").isNotNull()).alias("rejected"),
         ).first().asDict()
     finally:
-        annotated.unpersist()
+        marks.unpersist()
+        read.unpersist()
     log.info("feed ingest run %s: %s", run_id, counts)
     return counts
 

@@ -161,3 +161,17 @@ def test_a_page_is_one_whole_array_and_numbers_keep_their_text(spark):
     assert [tuple(r)[3:] for r in feed.flatten_raw_events(pages).collect()] == [("2", "3", "unknown", "4.10", "1.50e2")]
     assert [r["id"] for r in feed.ingest_messages(feed.annotate(pages)).collect()] == ["2"]
     assert feed.unreadable_pages(pages).count() == 5
+
+
+def test_an_ingestion_run_reads_each_body_once(spark, scratch):
+    pages = overlapping_polls(spark)
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(body):
+        reads.add(1)
+        return body
+
+    ingest.ingest_run(spark, pages.withColumn("body", counted("body")), out_root=scratch, run_id="a")
+    assert reads.value == pages.count()
+    assert ingest.read_messages(spark, scratch).count() == feed.ingest_messages(feed.annotate(pages)).count() > 0
