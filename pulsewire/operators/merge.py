@@ -14,7 +14,7 @@ equality), so null keys behave as their own group in every step.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -35,6 +35,21 @@ def merge_rollup(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     return updates.select(*cols).unionByName(kept.select(*cols))
 
 
+def newest_totals(target: DataFrame, recent: DataFrame, key: str) -> DataFrame:
+    """:func:`merge_rollup` with the newest of the ``recent`` totals of each key, by ``written_at``.
+
+    All rows are shuffled and sorted once, however many totals a key has.
+    """
+    cols = target.columns
+    rows = recent.select(*cols, "written_at").unionByName(target.withColumn("written_at", F.lit(None).cast("long")))
+    # Partition columns follow from the time; named here, filters on them reach the files.
+    same_key = Window.partitionBy("window_start", key, *[c for c in cols if c in ("dt", "hr")])
+    newest_first = same_key.orderBy(F.desc_nulls_last("written_at"))
+    ranked = rows.select("*", F.row_number().over(newest_first).alias("__n"), F.first("written_at").over(newest_first).alias("__newest"))
+    # Target rows that meet no recent total all stay, even if they share a key.
+    return ranked.where((F.col("__n") == 1) | F.col("__newest").isNull()).select(*cols)
+
+
 def _measured(updates: DataFrame, stored: DataFrame, keys: tuple[str, ...], compare: tuple[str, ...]) -> DataFrame:
     """Per update row whether its key is stored, and whether the merge leaves it as it is.
 

@@ -140,8 +140,9 @@ def read_rollup(spark: SparkSession, path: str, name: str, keep_partitions: bool
     stored = _read_folded(spark, path, name, keep_partitions)
     if name not in schemas.ROLLUPS or not _exists(spark, _recent(path)):
         return stored
-    latest = _latest_totals(spark, path, name)
-    return merge_ops.merge_rollup(stored, with_partitions(latest) if keep_partitions else latest, schemas.ROLLUPS[name][1])
+    schema, key = schemas.ROLLUPS[name]
+    recent = _recent_rows(spark, path, schema)
+    return merge_ops.newest_totals(stored, with_partitions(recent) if keep_partitions else recent, key)
 
 
 # ------------------------------------------------------- recent rows of a stream
@@ -178,15 +179,6 @@ def append_totals(path: str, name: str, totals: DataFrame) -> str:
     return _append_recent(path, totals.select(*schema.fieldNames()))
 
 
-def _latest_totals(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The newest recent total of each key."""
-    schema, key = schemas.ROLLUPS[name]
-    rows = _recent_rows(spark, path, schema)
-    values = [c for c in schema.fieldNames() if c not in ("window_start", key)]
-    newest = rows.groupBy("window_start", key).agg(F.max_by(F.struct(*values), "written_at").alias("__v"))
-    return newest.select("window_start", key, "__v.*").select(*schema.fieldNames())
-
-
 def _last_written(rows: DataFrame) -> int | None:
     return rows.agg(F.max("written_at")).first()[0]
 
@@ -199,14 +191,14 @@ def fold_totals(spark: SparkSession, path: str, name: str) -> None:
     root, folder = path.rstrip("/").rsplit("/", 1)
     finish_changes(spark, root)
     schema, key = schemas.ROLLUPS[name]
-    last = _last_written(_recent_rows(spark, path, schema))
+    recent = with_partitions(_recent_rows(spark, path, schema))
+    last = _last_written(recent)
     if last is None:
         return
-    latest = with_partitions(_latest_totals(spark, path, name))
     # One entry per touched hour: bounded by the time span of the recent totals.
-    touched = [(r["dt"], r["hr"]) for r in latest.select(*PARTITIONS).distinct().collect()]
+    touched = [(r["dt"], r["hr"]) for r in recent.select(*PARTITIONS).distinct().collect()]
     stored = _read_folded(spark, path, name, keep_partitions=True).where(_touched_filter(touched))
-    replace_partitions(spark, root, {folder: merge_ops.merge_rollup(stored, latest, key)})
+    replace_partitions(spark, root, {folder: merge_ops.newest_totals(stored, recent, key)})
     _mark(spark, join_path(_recent(path), "_folded", str(last)))
 
 

@@ -106,6 +106,17 @@ def test_a_trigger_writes_only_its_own_rows_and_a_replay_changes_nothing(spark,
     assert _stored(spark, path)[-1] == (2, "b", 9)
 
 
+def test_recent_totals_are_scanned_once_per_read(spark, scratch):
+    hour = dt.datetime(2024, 1, 1, 5, tzinfo=dt.timezone.utc)
+    path = f"{scratch}/repo_minutes"
+    store.write_rollup(_totals(spark, (hour, "a", 1), (hour, "b", 1), (hour, "b", 1)), path)
+    store.append_totals(path, "repo_minutes", _totals(spark, (hour, "a", 4)))
+    found = store.read_rollup(spark, path, "repo_minutes")
+    # One scan of the table and one of the recent totals.
+    assert found._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet") == 2
+    assert _stored(spark, path) == [(5, "a", 4), (5, "b", 1), (5, "b", 1)]
+
+
 def test_an_interrupted_replacement_is_completed_later(spark, scratch, monkeypatch):
     hour = dt.datetime(2024, 1, 1, 5, tzinfo=dt.timezone.utc)
     path = f"{scratch}/repo_minutes"
